@@ -184,11 +184,11 @@ def box_stats(df: DataFrame, key: str, value_col: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier count per group."""
     rows = df.where(col(value_col).isNotNull()).select(col(key).alias(key), col(value_col).cast("double").alias("_x"))
     q = exact_quantile_columns(rows, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=[key])
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumnRenamed(key, "_key")
     low = F.col("q1") - 1.5 * F.col("iqr")
     high = F.col("q3") + 1.5 * F.col("iqr")
-    figures = (rows.join(F.broadcast(q), rows[key].eqNullSafe(q[key])).drop(q[key])
-               .groupBy(rows[key].alias(key), "q1", "median", "q3", "iqr")
+    figures = (rows.join(F.broadcast(q), rows[key].eqNullSafe(q["_key"])).drop("_key")
+               .groupBy(key, "q1", "median", "q3", "iqr")
                .agg(F.count(F.lit(1)).alias("n"),
                     F.min(F.when(F.col("_x") >= low, F.col("_x"))).alias("whisker_low"),
                     F.max(F.when(F.col("_x") <= high, F.col("_x"))).alias("whisker_high"),
