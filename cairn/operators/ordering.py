@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET, _OFFSET = "_range_id", "_range_offset"
+_BUCKET, _OFFSET, _SUB = "_range_id", "_range_offset", "_range_sub"
 
 
 def _with_ranges(df: DataFrame, order_col: str, ranges: int, uniform: bool,
@@ -36,26 +36,36 @@ def _with_ranges(df: DataFrame, order_col: str, ranges: int, uniform: bool,
 
 def ranked(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), by: Sequence[str] = (),
            rank_col: str = "rank0", ranges: int = 64, uniform: bool = False,
-           descending: bool = False, relative_error: float = 1e-3) -> DataFrame:
+           descending: bool = False, relative_error: float = 1e-3, sub_range=None) -> DataFrame:
     """Add the 0-based position of each row in ``(order_col, *tiebreak)`` order within ``by``.
 
     ``by`` should have few distinct values (classes, folds); the offset table has
     one row per group and range. Set ``uniform`` when ``order_col`` is a draw in
     [0, 1), which makes equal-width ranges balanced without a sampling pass.
     Rows with a null ``order_col`` get a null rank.
+
+    ``sub_range`` splits each range further, by order value and by an expression
+    that sorts like the (ascending) tie-break such as a prefix of a string key,
+    so that a value shared by very many rows is still spread over several tasks.
     """
     by = list(by)
     staged = _with_ranges(df.where(F.col(order_col).isNotNull()), order_col, ranges, uniform,
                           relative_error)
     range_order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
-    counts = staged.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(range_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
-    keys = [F.col(c).desc() if descending else F.col(c).asc() for c in [order_col, *tiebreak]]
-    inside = Window.partitionBy(*by, _BUCKET).orderBy(*keys)
-    out = (staged.join(F.broadcast(offsets), [*by, _BUCKET])
+    value_order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    if sub_range is None:
+        parts, part_order = [_BUCKET], [range_order]
+    else:
+        staged = staged.withColumn(_SUB, sub_range)
+        parts, part_order = [_BUCKET, order_col, _SUB], [range_order, value_order, F.col(_SUB).asc()]
+    counts = staged.groupBy(*by, *parts).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy(*part_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*by, *parts, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
+    keys = [value_order] + [F.col(c).asc() for c in tiebreak]
+    inside = Window.partitionBy(*by, *parts).orderBy(*keys)
+    out = (staged.join(F.broadcast(offsets), [*by, *parts])
            .withColumn(rank_col, F.col(_OFFSET) + F.row_number().over(inside) - 1)
-           .drop(_BUCKET, _OFFSET))
+           .drop(_BUCKET, _OFFSET, _SUB))
     nulls = df.where(F.col(order_col).isNull()).withColumn(rank_col, F.lit(None).cast("long"))
     return out.unionByName(nulls)
 
