@@ -18,7 +18,10 @@ from pyspark.sql import types as T
 def apply_column(df: DataFrame, column: str, fn: Callable[[pd.Series], pd.Series], return_type,
                  out_col: str | None = None) -> DataFrame:
     """One value in, one value out: ``fn`` maps a pandas Series to a Series of equal length."""
-    udf = F.pandas_udf(fn, returnType=return_type)
+    def run(values: pd.Series) -> pd.Series:
+        return fn(values)
+
+    udf = F.pandas_udf(run, returnType=return_type)
     return df.withColumn(out_col or column, udf(F.col(column)))
 
 
