@@ -72,22 +72,24 @@ def ranked(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), by: Sequ
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
                    descending: bool = False, ranges: int = 64, prefix: str = "cum_",
-                   relative_error: float = 1e-3) -> DataFrame:
-    """Inclusive running sums of ``value_cols`` in ``order_col`` order.
+                   relative_error: float = 1e-3, by: Sequence[str] = ()) -> DataFrame:
+    """Inclusive running sums of ``value_cols`` in ``order_col`` order, within ``by`` groups.
 
-    Meant for a frame with one row per distinct ``order_col`` value (for
-    example counts per distinct score); ties would share no defined order.
+    Meant for a frame with one row per distinct ``order_col`` value per group
+    (for example counts per distinct score); ties would share no defined order.
+    ``by`` should have few distinct values.
     """
+    by = list(by)
     staged = _with_ranges(df, order_col, ranges, False, relative_error)
     range_order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
-    totals = staged.groupBy(_BUCKET).agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    before = Window.orderBy(range_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_BUCKET, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
-                                       for c in value_cols])
+    totals = staged.groupBy(*by, _BUCKET).agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    before = Window.partitionBy(*by).orderBy(range_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, _BUCKET, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                            for c in value_cols])
     key = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    inside = (Window.partitionBy(_BUCKET).orderBy(key)
+    inside = (Window.partitionBy(*by, _BUCKET).orderBy(key)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = staged.join(F.broadcast(offsets), _BUCKET)
+    out = staged.join(F.broadcast(offsets), [*by, _BUCKET])
     for c in value_cols:
         out = out.withColumn(prefix + c, F.col(f"_o_{c}") + F.sum(c).over(inside))
     return out.drop(_BUCKET, *[f"_o_{c}" for c in value_cols])

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     # Images travel through Arrow batches; keep a batch to a bounded size.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
