@@ -171,3 +171,117 @@ SELECT wine_id, arg_max(cls, ll + lp) AS predicted FROM (
   SELECT score.*, prior.lp FROM score JOIN prior USING (cls))
 GROUP BY wine_id
 """
+
+
+# ---- classifiers ----------------------------------------------------------------------
+
+SEED = 42
+RFF_FEATURES = 100
+
+
+def _standardise_on(train: DataFrame, df: DataFrame, columns) -> tuple[DataFrame, list[str]]:
+    """Centre and scale by the population deviation of ``train`` (a fit on training rows only)."""
+    r = train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
+                  *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+    for i, c in enumerate(columns):
+        if not r[f"s{i}"]:
+            raise ValueError(f"column {c} is constant on the training rows")
+    names = [f"z_{c}" for c in columns]
+    return df.select("*", *[((F.col(c) - r[f"m{i}"]) / r[f"s{i}"]).alias(n)
+                            for i, (c, n) in enumerate(zip(columns, names))]), names
+
+
+def random_fourier_features(columns, gamma: float, n_features: int = RFF_FEATURES, seed: int = SEED):
+    """Columns cos(w·x + b)·√(2/D) approximating the radial kernel exp(-γ‖x - y‖²) (Rahimi and Recht, 2007)."""
+    rng = np.random.default_rng(seed)
+    w = rng.normal(scale=np.sqrt(2 * gamma), size=(n_features, len(columns)))
+    b = rng.uniform(0, 2 * np.pi, size=n_features)
+    scale = float(np.sqrt(2.0 / n_features))
+    out = []
+    for k in range(n_features):
+        dot = F.lit(float(b[k]))
+        for j, c in enumerate(columns):
+            dot = dot + F.lit(float(w[k, j])) * F.col(c)
+        out.append((F.cos(dot) * scale).alias(f"rff{k}"))
+    return out
+
+
+def radial_svm(train: DataFrame, test: DataFrame, features, label: str = "label", c: float = 1.0):
+    """One-vs-rest linear SVMs on random Fourier features of a radial kernel with γ = 1 / (d · variance).
+
+    Returns the scored train and test frames (``prediction`` as class index).
+    """
+    from pyspark.ml.classification import LinearSVC, OneVsRest
+    var = train.select(F.explode(F.array(*[F.col(f) for f in features])).alias("v")).agg(F.var_pop("v")).first()[0]
+    gamma = 1.0 / (len(features) * var)
+    rff = random_fourier_features(features, gamma)
+    n = train.count()
+
+    def expand(df):
+        return VectorAssembler(inputCols=[f"rff{k}" for k in range(len(rff))], outputCol="features").transform(
+            df.drop("features").select("*", *rff))
+
+    svc = LinearSVC(labelCol=label, regParam=1.0 / (c * n), maxIter=40, tol=1e-4, standardization=False)
+    model = OneVsRest(classifier=svc, labelCol=label, parallelism=3).fit(expand(train))
+    return model, model.transform(expand(test))
+
+
+def _class_index(col_name: str = "quality_class"):
+    return (F.col(col_name).cast("int") - 1).cast("double")
+
+
+def svm_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Radial-kernel SVM of quality class on standardised measurements, 25% seeded holdout."""
+    from cairn.operators.sampling import exact_holdout
+    rows = exact_holdout(classed_wines(spark, base_dir), "wine_id", 0.25, SEED).withColumn("label", _class_index())
+    train = rows.where(F.col("role") == "train")
+    scaled, names = _standardise_on(train, rows, WINE_MEASUREMENTS)
+    scaled = scaled.cache()
+    _, out = radial_svm(scaled.where(F.col("role") == "train"), scaled, names)
+    return out.select("wine_id", "role", (F.col("prediction").cast("int") + 1).cast("string").alias("predicted"))
+
+
+def wine_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bucket, standardise, project on 8 components (fitted on training rows), fit four classifiers, report."""
+    from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+    from pyspark.ml.functions import vector_to_array
+
+    from cairn.operators.metrics import macro_f1
+    from cairn.operators.sampling import exact_holdout
+    from cairn.session import run_dir
+
+    work = run_dir(spark, "wine_quality_job")
+    rows = exact_holdout(classed_wines(spark, base_dir), "wine_id", 0.25, SEED).withColumn("label", _class_index())
+    train = rows.where(F.col("role") == "train")
+    scaled, names = _standardise_on(train, rows, WINE_MEASUREMENTS)
+    vectors = VectorAssembler(inputCols=names, outputCol="z").transform(scaled)
+    pca = PCA(k=8, inputCol="z", outputCol="features").fit(vectors.where(F.col("role") == "train"))
+    pca.write().save(f"{work}/models/pca")
+    projected = pca.transform(vectors).withColumn("pc", vector_to_array("features"))
+    pcs = [F.get("pc", i).alias(f"pc{i}") for i in range(8)]
+    data = projected.select("wine_id", "role", "label", "features", *pcs).cache()
+    tr, te = data.where(F.col("role") == "train"), data.where(F.col("role") == "test")
+    n = tr.count()
+    predictions = {}
+    lr = LogisticRegression(family="multinomial", regParam=1.0 / n, standardization=False, maxIter=300).fit(tr)
+    lr.write().save(f"{work}/models/logistic")
+    predictions["logistic"] = lr.transform(te)
+    rf = RandomForestClassifier(numTrees=100, maxDepth=8, seed=SEED).fit(tr)
+    rf.write().save(f"{work}/models/forest")
+    predictions["forest"] = rf.transform(te)
+    pc_names = [f"pc{i}" for i in range(8)]
+    nb = gaussian_nb_fit(tr, "label", pc_names)
+    predictions["naive_bayes"] = te.withColumn("prediction", gaussian_nb_predict(pc_names, nb).cast("double"))
+    svm, predictions["svm"] = radial_svm(tr, te, pc_names)
+    svm.write().save(f"{work}/models/svm")
+    frames = [p.select(F.lit(m).alias("model"), F.col("label").cast("int").alias("label"),
+                       F.col("prediction").cast("int").alias("prediction")) for m, p in predictions.items()]
+    scored = frames[0]
+    for f in frames[1:]:
+        scored = scored.unionByName(f)
+    scored = scored.cache()
+    (scored.groupBy("model", (F.col("label") + 1).alias("class"), (F.col("prediction") + 1).alias("predicted_class"))
+     .count().write.parquet(f"{work}/confusion"))
+    acc = scored.groupBy("model").agg(F.count(F.lit(1)).alias("n_test"),
+                                      F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
+    return acc.join(macro_f1(scored, ["model"]), "model").select("model", "n_test", "accuracy", "macro_f1")
