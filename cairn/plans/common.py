@@ -17,9 +17,23 @@ def labelled_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
     return passengers_once(spark, base_dir).where(F.col("Survived").isNotNull())
 
 
-def posts_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per post_id, the latest fetch winning (re-fetches differ only in like counts)."""
+def posts_once(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """One row per post_id, the latest fetch winning (re-fetches differ only in like counts).
+
+    ``columns`` limits what is read and shuffled to the columns a job uses.
+    """
     posts = read_table(spark, base_dir, "posts")
+    if columns is not None:
+        posts = posts.select(*dict.fromkeys(["post_id", *columns, "fetched_at", "like_count"]))
+    return latest_fetch(posts)
+
+
+def latest_fetch(posts: DataFrame) -> DataFrame:
+    """One row per post_id from any selection of fetched rows: the latest fetch, ties to more likes.
+
+    Filters on post fields run after this step: nothing guarantees that two
+    fetches of a post agree on its other fields.
+    """
     latest = F.max_by(F.struct(*[F.col(c) for c in posts.columns if c != "post_id"]),
                       F.struct(F.col("fetched_at"), F.col("like_count")))
     return posts.groupBy("post_id").agg(latest.alias("_p")).select("post_id", "_p.*")
