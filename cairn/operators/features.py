@@ -78,9 +78,18 @@ class PassengerImputation:
     extra: dict = field(default_factory=dict)
 
 
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict:
+    """Interpolated medians of several columns in one quantile computation."""
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), col(c).cast("double").alias("value"))
+                                        for c in columns])))
+    found = {r["column"]: r["value"] for r in exact_quantiles(long, "value", [0.5], by=["column"]).collect()}
+    return {c: found.get(c) for c in columns}
+
+
 def fit_passenger_imputation(df: DataFrame) -> PassengerImputation:
     """Age and Fare medians and the commonest port of the given rows."""
-    return PassengerImputation(exact_median(df, "Age"), exact_median(df, "Fare"), mode_value(df, "Embarked"))
+    medians = exact_medians(df, ["Age", "Fare"])
+    return PassengerImputation(medians["Age"], medians["Fare"], mode_value(df, "Embarked"))
 
 
 def passenger_design(df: DataFrame, fit: PassengerImputation, keep: Sequence[str] = ("PassengerId", "Survived")) -> DataFrame:
