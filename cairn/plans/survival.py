@@ -302,35 +302,46 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def boosted_early_stopping(train: DataFrame, valid: DataFrame, max_iter: int = 80, depth: int = 14,
                            step: float = 0.25, patience: int = 10, seed: int = SEED, **params):
-    """Fit up to ``max_iter`` rounds, then keep the round with the best validation log loss.
+    """Boost until ``patience`` rounds pass without a validation log-loss gain; keep the best round.
 
-    Training stops being useful after ``patience`` rounds without a gain; the
-    per-round validation loss comes from the trees' own predictions in one pass.
+    Without row subsampling the first m trees of a fit do not depend on how many
+    rounds were asked for, so the fit grows by doubling the round budget until
+    the stopping point is inside it (or ``max_iter`` is reached). Per-round
+    validation losses come from the trees' own predictions in one pass.
     """
     params.setdefault("minInstancesPerNode", BOOSTED_MIN_LEAF)
-    gbt = GBTClassifier(labelCol="label", maxIter=max_iter, maxDepth=depth, stepSize=step, seed=seed, **params)
-    model = gbt.fit(train)
-    trees, weights = model.trees, model.treeWeights
+    budget = min(max_iter, 2 * patience)
+    while True:
+        gbt = GBTClassifier(labelCol="label", maxIter=budget, maxDepth=depth, stepSize=step, seed=seed, **params)
+        model = gbt.fit(train)
+        best, stopped = _best_round(model, valid, patience)
+        if stopped or budget >= max_iter:
+            return model, best
+        budget = min(max_iter, budget * 2)
+
+
+def _best_round(model, valid: DataFrame, patience: int) -> tuple[int, bool]:
+    """(best round, whether ``patience`` rounds without gain followed it)."""
     staged = valid
-    for i, t in enumerate(trees):
+    for i, t in enumerate(model.trees):
         staged = t.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(staged)
     margin = F.lit(0.0)
     losses = []
-    for i, w in enumerate(weights):
+    for i, w in enumerate(model.treeWeights):
         margin = margin + F.lit(float(w)) * F.col(f"_t{i}")
         p = F.lit(1.0) / (1 + F.exp(-2 * margin))
         losses.append(F.avg(M.log_loss_term(F.col("label"), p)).alias(f"l{i}"))
     row = staged.agg(*losses).first()
     best, best_loss, since = 1, float("inf"), 0
-    for i in range(len(weights)):
+    for i in range(len(model.treeWeights)):
         loss = row[f"l{i}"]
         if loss < best_loss - 1e-12:
             best, best_loss, since = i + 1, loss, 0
         else:
             since += 1
             if since >= patience:
-                break
-    return model, best
+                return best, True
+    return best, False
 
 
 def boosted_scores(model, rounds: int, data: DataFrame) -> DataFrame:
