@@ -432,3 +432,43 @@ def passenger_baseline_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 __all__ = ["FitError"]
+
+
+# ---- hyper-parameter search -------------------------------------------------------------
+
+def boosted_candidate(params: dict) -> GBTClassifier:
+    """Spark boosted trees for one grid point: rounds, depth, rate; gamma as the minimum split gain.
+
+    Spark's trees have no L1 or L2 leaf penalty, so reg_alpha and reg_lambda are
+    recorded with the trial but do not change the fit.
+    """
+    return GBTClassifier(labelCol="label", maxIter=int(params["n_estimators"]), maxDepth=int(params["max_depth"]),
+                         stepSize=float(params["learning_rate"]), minInfoGain=float(params["gamma"]) / 100.0,
+                         minInstancesPerNode=BOOSTED_MIN_LEAF, seed=SEED)
+
+
+def random_search(spark: SparkSession, base_dir: str, candidates: int = 48, k: int = 3,
+                  parallelism: int = 8) -> DataFrame:
+    """Random search of boosted-tree settings by k-fold stratified accuracy on the 80% training share.
+
+    The best candidate is refitted on the whole training share and persisted
+    with its holdout accuracy.
+    """
+    from cairn.operators.sampling import stratified_folds
+    from cairn.operators.tuning import BOOSTED_GRID, random_search as search, sample_grid
+
+    work = run_dir(spark, "random_search")
+    data = _split_design(spark, base_dir, 0.2)
+    train = stratified_folds(data.where(F.col("role") == "train"), "PassengerId", "Survived", k, SEED).cache()
+    grid = sample_grid(BOOSTED_GRID, candidates, SEED)
+    trials = search(spark, train, grid, boosted_candidate, list(range(k)), parallelism, log_dir=f"{work}/trials")
+    best = trials.orderBy("rank").first()
+    model = boosted_candidate(grid[best.trial - 1]).fit(train)
+    model.write().save(f"{work}/best_model")
+    test = model.transform(data.where(F.col("role") == "test"))
+    acc = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    spark.createDataFrame([(best.trial, acc)], "trial int, holdout_accuracy double").write.parquet(f"{work}/best")
+    return trials.select("trial", F.col("gamma").cast("double"), F.col("reg_alpha").cast("double"),
+                         F.col("reg_lambda").cast("double"), F.col("learning_rate").cast("double"),
+                         F.col("max_depth").cast("int"), F.col("n_estimators").cast("int"), "mean_accuracy",
+                         "std_accuracy", F.col("rank").cast("int"))
