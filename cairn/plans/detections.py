@@ -133,7 +133,7 @@ def pose_limbs(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.join(b, ["image_id", "part_b"]).select("image_id", "limb", "part_a", "part_b", "a_x", "a_y", "b_x", "b_y")
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------
+# ---- expected results as SQL (DuckDB) -------------------------------------------------
 
 _BOXES_SQL = """
 (SELECT image_id, model, unnest(detection_boxes) AS box, unnest(detection_scores) AS score,

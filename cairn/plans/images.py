@@ -198,7 +198,7 @@ def batch_inference(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.array_max("p").alias("score"))
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------
+# ---- expected results as SQL (DuckDB) -------------------------------------------------
 
 CLASS_BALANCE_SQL = """
 SELECT classname, count(*) AS n, 100.0 * count(*) / (SELECT count(*) FROM images) AS pct FROM images GROUP BY classname

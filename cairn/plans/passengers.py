@@ -65,7 +65,7 @@ def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     return fold_rows(rows, "PassengerId", "Survived", 3, SEED).select("PassengerId", "fold")
 
 
-# ---- reference SQL over the raw tables (DuckDB dialect) -------------------------------
+# ---- expected results as SQL over the raw tables (DuckDB dialect) ---------------------
 
 _PASSENGER_TYPES = {f.name: f.dataType.simpleString() for f in SCHEMAS["passengers"].fields}
 

@@ -105,7 +105,7 @@ def gaussian_nb(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("wine_id", gaussian_nb_predict(WINE_MEASUREMENTS, model).alias("predicted"))
 
 
-# ---- reference SQL (DuckDB) ------------------------------------------------------------
+# ---- expected results as SQL (DuckDB) -------------------------------------------------
 
 _UNPIVOT = " UNION ALL ".join(f"SELECT '{c}' AS col, {c}::DOUBLE AS v FROM wines" for c in NUMERIC)
 
