@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _V = "_qv"
+# The target table is broadcast to every task; this bounds its size.
+MAX_TARGETS = 100_000
 
 
 def _null_safe_join_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -54,6 +56,8 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
             targets.append({**{k: row[k] for k in by}, "prob": float(p), "tid": len(targets),
                             "lo": lo, "hi": min(lo + 1, n - 1), "frac": pos - lo,
                             "a": row["a"], "b": row["b"], "off": 0, "cnt": n})
+    if len(targets) > MAX_TARGETS:
+        raise ValueError(f"{len(targets)} quantile targets; group by fewer values (at most {MAX_TARGETS})")
     key_fields = [f for f in df.schema.fields if f.name in by]
     tschema = T.StructType([*[T.StructField(f.name, f.dataType, True) for f in key_fields],
                             T.StructField("prob", T.DoubleType()), T.StructField("tid", T.IntegerType()),

@@ -103,7 +103,8 @@ def detection_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keypoints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Peak cell of each part heat map per image, rescaled to pixels, present above 0.1."""
-    maps = read_table(spark, base_dir, "keypoint_maps").dropDuplicates(["image_id", "part", "y", "x"])
+    # Repeated cells are exact copies and cannot change a peak, so no separate de-duplication pass is needed.
+    maps = read_table(spark, base_dir, "keypoint_maps")
     order = F.when(F.col("prob").isNotNull(), F.struct(F.col("prob"), -F.col("y"), -F.col("x")))
     peaks = maps.groupBy("image_id", "part").agg(F.max_by(F.struct("y", "x", "prob"), order).alias("pk"))
     sized = peaks.join(_sizes(spark, base_dir), "image_id", "left")
