@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,8 +114,8 @@ def value_counts(df: DataFrame, key: str, distinct_of: str | None = None, name:
 def class_balance(df: DataFrame, key: str) -> DataFrame:
     """Rows and percentage of all rows per class value (null is a class)."""
     counts = df.groupBy(col(key).alias(key)).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.select(key, "n", (F.col("n") * 100.0 / total).alias("pct"))
+    total = counts.agg(F.sum("n")).first()[0]
+    return counts.select(key, "n", F.try_divide(F.col("n") * 100.0, F.lit(total)).alias("pct"))
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
