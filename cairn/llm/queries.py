@@ -14,7 +14,9 @@ from cairn.llm.packing import pack_documents
 from cairn.llm.quality import AttentionModel, score_quality, train_quality
 from cairn.llm.repeated_text import without_repeats
 from cairn.llm.token_counts import count_tokens
+from cairn.llm.token_store import read_tokens, write_tokens
 from cairn.llm.vectors import near_vectors
+from cairn.session import run_dir
 from cairn.sources.tables import read_table
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -80,6 +82,13 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
 
 
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place and checksum in a compressed token store, written and read back."""
+    path = run_dir(spark, "token-store")
+    write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_path(WORD_TOKENIZER))
+    return read_tokens(spark, path, with_ids=False).withColumnRenamed("id", "doc_id")
+
+
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of equal label at a cosine of 0.93 or more, with their link counts and groups."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))
