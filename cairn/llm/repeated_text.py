@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.shared_tables import written
@@ -21,7 +21,7 @@ from cairn.llm.text_arrays import chunks, mix, prefix_sums, span_hashes, text_by
 
 GRAM = 48  # bytes under one fingerprint
 SORTED_BYTES = 1 << 20  # gathered for one suffix sort
-LARGEST_GROUP = 1 << 21  # of one fingerprint that is sorted in one task
+LARGEST_GROUP = 1 << 23  # of one fingerprint that is sorted in one task; takes some 50 bytes of memory a byte
 _RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -75,19 +75,20 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     key = np.zeros(n, np.uint64)
     for k in range(8):
         key = (key << np.uint64(8)) | padded[k:k + n]
-    order = np.argsort(key)
+    order = np.argsort(key).astype(np.int32)
     key = key[order]
     fresh = np.ones(n + 1, bool)
     fresh[1:-1] = key[1:] != key[:-1]
-    rank = np.full(n + 1, -1, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(fresh[:-1], np.arange(n), 0))
+    del key
+    rank = np.full(n + 1, -1, np.int32)
+    rank[order] = np.maximum.accumulate(np.where(fresh[:-1], np.arange(n, dtype=np.int32), 0))
     done = 8
     while done < depth:
         tied = np.flatnonzero(~(fresh[:-1] & fresh[1:]))
         if not len(tied):
             break
         suffixes = order[tied]
-        key = rank[suffixes] * (n + 1) + rank[np.minimum(suffixes + done, n)] + 1
+        key = rank[suffixes].astype(np.int64) * (n + 1) + rank[np.minimum(suffixes + done, n)] + 1
         by = np.argsort(key)
         order[tied], key = suffixes[by], key[by]
         fresh[tied[1:]] |= key[1:] != key[:-1]
@@ -103,14 +104,14 @@ def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
     ``text`` should end its parts with byte 255, which UTF-8 never uses.
     """
     # The end of the text becomes a character of its own, below all others.
-    order = np.concatenate(([len(text)], suffix_order(text, length)))
+    order = np.concatenate((np.array([len(text)], np.int32), suffix_order(text, length)))
     before = np.concatenate([text.astype(np.uint16) + np.uint16(1), np.zeros(1, np.uint16)])[order - 1]
     n = len(order)
-    sorted_ = np.argsort(before, kind="stable")
-    step = np.empty(n, np.int64)
-    step[sorted_] = np.arange(n)  # row of a suffix -> row of the suffix one character longer
+    sorted_ = np.argsort(before, kind="stable").astype(np.int32)
+    step = np.empty(n, np.int32)
+    step[sorted_] = np.arange(n, dtype=np.int32)  # row of a suffix -> row of the suffix one character longer
     same = before[sorted_][1:] == before[sorted_][:-1]
-    previous, following = np.full(n, -1), np.full(n, n)
+    previous, following = np.full(n, -1, np.int32), np.full(n, n, np.int32)
     previous[sorted_[1:][same]] = sorted_[:-1][same]
     following[sorted_[:-1][same]] = sorted_[1:][same]
     parted = np.zeros(n + 1, bool)
@@ -190,7 +191,10 @@ def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
 
     strings = pieces.mapInArrow(hashed, "gram long, content long, `from` long, string long")
     again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
-    return strings.join(again, "string").select("gram", "content", "from", F.col("from").alias("to"))
+    # Neighbouring starts become one range.
+    place = F.row_number().over(Window.partitionBy("gram", "content").orderBy("from"))
+    found = strings.join(again, "string").select("gram", "content", "from", (F.col("from") - place).alias("run"))
+    return found.groupBy("gram", "content", "run").agg(F.min("from").alias("from"), F.max("from").alias("to")).drop("run")
 
 
 def repeated_ranges(documents: DataFrame, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
