@@ -21,7 +21,7 @@ from cairn.llm.text_arrays import chunks, mix, prefix_sums, span_hashes, text_by
 
 GRAM = 48  # bytes under one fingerprint
 SORTED_BYTES = 1 << 20  # gathered for one suffix sort
-LARGEST_GROUP = 1 << 23  # of one fingerprint that is sorted in one task; takes some 50 bytes of memory a byte
+LARGEST_GROUP = 1 << 22  # of one fingerprint that is sorted in one task; takes some 50 bytes of memory a byte
 _RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
