@@ -108,7 +108,7 @@ def _settle(low: np.ndarray, width: np.ndarray, shift) -> None:
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
     """Code each row of an array of ids below 65,536 on its own."""
     blocks, size = ids.shape
-    columns = np.ascontiguousarray(ids.T).astype(np.int64)
+    columns = np.ascontiguousarray(ids.astype(np.uint16).T)
     model = _Model(blocks)
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, 2 ** 64 - 1, np.uint64)
     out, filled = np.zeros((blocks, 2 * size + 64), np.uint16), np.zeros(blocks, np.int64)
@@ -117,7 +117,7 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
         out[at, filled[at]] = low[at] >> np.uint64(48)
         filled[at] += 1
 
-    for x in columns:
+    for x in map(np.int64, columns):
         if int(filled.max()) + 8 >= out.shape[1]:
             out = np.concatenate([out, np.zeros_like(out)], axis=1)
         model.predict()
@@ -148,7 +148,7 @@ def decode_blocks(coded: list[bytes], size: int) -> np.ndarray:
     for k in range(4):
         code = (code << np.uint64(16)) | words[place + k]
     place += 4
-    columns = np.empty((size, blocks), np.int64)
+    columns = np.empty((size, blocks), np.uint16)
 
     def read(at: np.ndarray) -> None:
         code[at] = (code[at] << np.uint64(16)) | _take(words, place[at])

@@ -26,7 +26,7 @@ from cairn.operators.ordering import running_totals
 
 MAGIC = b"CTS1"
 BLOCK = 2048
-SEGMENT_IDS = 4096 * BLOCK
+SEGMENT_IDS = 2048 * BLOCK
 
 
 def pack_segment(documents: list[bytes]) -> bytes:
@@ -35,7 +35,7 @@ def pack_segment(documents: list[bytes]) -> bytes:
     if len(ids) and ids.max() >= IDS:
         raise ValueError(f"token ids must be below {IDS}")
     blocks = -(-len(ids) // BLOCK)
-    padded = np.zeros(blocks * BLOCK, "<u4")
+    padded = np.zeros(blocks * BLOCK, np.uint16)
     padded[:len(ids)] = ids
     sums = [zlib.crc32(ids[k:k + BLOCK].tobytes()) for k in range(0, len(ids), BLOCK)]
     coded = encode_blocks(padded.reshape(blocks, BLOCK)) if blocks else []

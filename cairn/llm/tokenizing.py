@@ -13,7 +13,7 @@ from array import array
 from functools import lru_cache
 from itertools import chain, filterfalse
 
-KEPT_WORDS = 1_200_000
+KEPT_WORDS = 1_000_000
 LONG_WORD = 64
 _CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")  # str.split() cuts here, tokenizers do not
 

@@ -9,6 +9,7 @@ compared, down to the records that are damaged.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,9 +23,9 @@ _END = "\r\n\r\n"
 
 
 def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """A WARC 1.1 resource record per page, dealt into files; null urls and pages become empty.
+    """A WARC 1.1 resource record (``value``) per page, dealt into files; null urls and pages become empty.
 
-    ``at`` numbers the records of a file and ``start`` and ``end`` are their byte range in it.
+    Within a file records stand in the order of ``record`` and ``rank``.
     """
     html = F.coalesce(html_col, F.lit(""))
     head = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.col(id_col).cast("string"),
@@ -32,19 +33,37 @@ def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                     F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(html).cast("string"),
                     F.lit(_END))
     files = -(-pages.count() // FILE_RECORDS) or 1
-    records = pages.select(F.pmod(F.xxhash64(id_col), F.lit(files)).cast("int").alias("file"),
-                           F.col(id_col).alias("record"), F.concat(head, html).alias("value"))
-    order = Window.partitionBy("file").orderBy("record", F.xxhash64("value"))
-    size = F.octet_length("value") + len(_END)
-    return (records.withColumn("at", F.row_number().over(order) - 1)
-            .withColumn("end", F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("start", F.col("end") - size))
+    return pages.select(F.pmod(F.xxhash64(id_col), F.lit(files)).cast("int").alias("file"),
+                        F.col(id_col).alias("record"), F.xxhash64(html, url_col).alias("rank"),
+                        F.concat(head, html).alias("value"))
+
+
+def archive_index(records: DataFrame) -> DataFrame:
+    """Number (``at``) and byte range (``start``, ``end``) of every record in its file."""
+    sizes = records.select("file", "record", "rank", (F.octet_length("value") + len(_END)).alias("size"))
+    order = Window.partitionBy("file").orderBy("record", "rank")
+    end = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return sizes.select("file", (F.row_number().over(order) - 1).alias("at"), "record",
+                        (end - F.col("size")).alias("start"), end.alias("end"))
 
 
 def write_archive(records: DataFrame, path: str) -> None:
-    """Write the records as plain WARC files, one in each folder ``file=<number>``."""
-    (records.select("file", "at", "value").repartition("file").sortWithinPartitions("file", "at")
-     .select("file", "value").write.partitionBy("file").option("lineSep", _END).text(path))
+    """Write the records as gzipped WARC files, one in each folder ``file=<number>``."""
+    (records.repartition("file").sortWithinPartitions("file", "record", "rank").select("file", "value")
+     .write.partitionBy("file").option("lineSep", _END).option("compression", "gzip").text(path))
+
+
+def _unzipped(content: bytes) -> bytes:
+    """What of a gzipped file can still be read; a damaged stream ends where its damage begins."""
+    stream, out = zlib.decompressobj(31), []
+    try:
+        while content:
+            out.append(stream.decompress(content))
+            content = stream.unused_data
+            stream = zlib.decompressobj(31)
+    except zlib.error:
+        pass
+    return b"".join(out)
 
 
 def _leaves(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
@@ -56,7 +75,7 @@ def _leaves(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
     def hashed(batches):
         for batch in batches:
             for file, ranges, content in zip(*(batch.column(c) for c in ("file", "ranges", "content"))):
-                data = memoryview(content.as_buffer() if content.is_valid else b"")
+                data = memoryview(_unzipped(content.as_py() or b""))
                 cuts = [(r["start"], r["end"]) for r in ranges.as_py()]
                 cuts.append((cuts[-1][1], max(len(data), cuts[-1][1])))
                 yield pa.RecordBatch.from_arrays(
