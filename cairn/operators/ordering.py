@@ -16,17 +16,26 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_RANGE = 100_000
 _BUCKET, _OFFSET, _SUB = "_range_id", "_range_offset", "_range_sub"
 
 
-def _with_ranges(df: DataFrame, order_col: str, ranges: int, uniform: bool,
+def _with_ranges(df: DataFrame, order_col: str, ranges: int | None, uniform: bool,
                  relative_error: float) -> DataFrame:
+    if ranges is None:
+        ranges = df.count() // ROWS_PER_RANGE + 8
     if uniform:
         bucket = F.least(F.floor(F.col(order_col) * ranges), F.lit(ranges - 1)).cast("int")
         return df.withColumn(_BUCKET, bucket)
+    if ranges == 1:
+        return df.withColumn(_BUCKET, F.lit(0))
+    relative_error = min(relative_error, 1 / (4 * ranges))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = df.select(F.col(order_col).cast("double").alias("_o")).approxQuantile("_o", probs, relative_error)
-    splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
+    cuts = sorted(set(c for c in cuts if c is not None and abs(c) != float("inf")))
+    if not cuts:  # no rows, or none with a finite value
+        return df.withColumn(_BUCKET, F.lit(0))
+    splits = [float("-inf"), *cuts, float("inf")]
     staged = df.withColumn("_order_double", F.col(order_col).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol="_order_double", outputCol=_BUCKET,
                             handleInvalid="keep")
@@ -35,13 +44,14 @@ def _with_ranges(df: DataFrame, order_col: str, ranges: int, uniform: bool,
 
 
 def ranked(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), by: Sequence[str] = (),
-           rank_col: str = "rank0", ranges: int = 64, uniform: bool = False,
+           rank_col: str = "rank0", ranges: int | None = None, uniform: bool = False,
            descending: bool = False, relative_error: float = 1e-3, sub_range=None) -> DataFrame:
     """Add the 0-based position of each row in ``(order_col, *tiebreak)`` order within ``by``.
 
     ``by`` should have few distinct values (classes, folds); the offset table has
     one row per group and range. Set ``uniform`` when ``order_col`` is a draw in
-    [0, 1), which makes equal-width ranges balanced without a sampling pass.
+    [0, 1), which makes equal-width ranges balanced without a sampling pass. By
+    default there are 8 ranges and one more for every 100,000 rows.
     Rows with a null ``order_col`` get a null rank.
 
     ``sub_range`` splits each range further, by order value and by an expression
@@ -71,7 +81,7 @@ def ranked(df: DataFrame, order_col: str, tiebreak: Sequence[str] = (), by: Sequ
 
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
-                   descending: bool = False, ranges: int = 64, prefix: str = "cum_",
+                   descending: bool = False, ranges: int | None = None, prefix: str = "cum_",
                    relative_error: float = 1e-3, by: Sequence[str] = ()) -> DataFrame:
     """Inclusive running sums of ``value_cols`` in ``order_col`` order, within ``by`` groups.
 
