@@ -99,6 +99,11 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                     hi_b = h
                     break
                 seen += h["c"]
+            if lo_b is not hi_b:
+                # The two neighbouring ranks lie either side of a gap: its edges are their values.
+                value = lo_b["mx"] + t["frac"] * (hi_b["mn"] - lo_b["mx"])
+                t.update(a=value, b=value, cnt=0)
+                continue
             inside = [h for h in hs if lo_b["bucket"] <= h["bucket"] <= hi_b["bucket"]]
             t.update(a=lo_b["mn"], b=hi_b["mx"], off=t["off"] + before, cnt=sum(h["c"] for h in inside))
         open_targets = [t for t in targets if t["cnt"] > max_window_rows and t["a"] < t["b"]]

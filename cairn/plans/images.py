@@ -36,9 +36,9 @@ def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return balance(_images(spark, base_dir), "classname")
 
 
-def narrowest(images: DataFrame, k: int = NARROWEST) -> DataFrame:
-    """The k narrowest images (width, then height, then image_id) with their rank."""
-    order = [F.asc("width"), F.asc("height"), F.asc("image_id")]
+def narrowest(images: DataFrame, k: int = NARROWEST, ties: tuple[str, ...] = ("height", "image_id")) -> DataFrame:
+    """The k narrowest images (by width, then the tie columns) with their rank."""
+    order = [F.asc(c) for c in ("width", *ties)]
     top = images.select("image_id", "height", "width").orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "image_id", "height",
                       "width", (F.col("height").cast("long") * F.col("width")).alias("area"))
@@ -84,7 +84,7 @@ def driver_image_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     image_profile(images, codebook_map(spark, base_dir, "driver")).write.parquet(f"{work}/profile")
     profile = spark.read.parquet(f"{work}/profile")
     balance(profile, "classname").write.parquet(f"{work}/class_counts")
-    narrowest(profile).write.parquet(f"{work}/narrowest")
+    narrowest(profile, ties=("image_id",)).write.parquet(f"{work}/narrowest")
     profile.where(F.col("status") != "ok").select("image_id", "classname", "status").write.parquet(f"{work}/quarantine")
     return profile
 

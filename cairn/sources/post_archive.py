@@ -46,12 +46,17 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def read_post_lines(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(good lines as archive rows, malformed lines with their folder)."""
+    """(good lines as archive rows, malformed lines with their folder).
+
+    A line is malformed when it is no valid JSON or names no post id.
+    """
     schema = T.StructType(POST_JSON_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType()),
                                                      T.StructField("folder", T.StringType())])
     raw = (spark.read.schema(schema).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
            .option("timestampFormat", TIMESTAMP_FORMAT).json(root).cache())
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select("folder", F.col(CORRUPT).alias("line"))
+    parsed = F.to_json(F.struct(*POST_JSON_SCHEMA.fieldNames()))
+    bad = raw.where(F.col(CORRUPT).isNotNull() | F.col("id").isNull()).select(
+        "folder", F.coalesce(F.col(CORRUPT), parsed).alias("line"))
     good = raw.where(F.col(CORRUPT).isNull() & F.col("id").isNotNull()).select(
         "folder", F.col("id").alias("post_id"), F.col("date").alias("posted_at"), "content",
         F.col("user.username").alias("username"), F.col("user.displayname").alias("display_name"),
