@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.shared_tables import written
-from cairn.llm.tokenizing import text_encoder
+from cairn.llm.tokenizing import TextEncoder
 
 RANKED_AT_ONCE = 50_000
 
@@ -67,7 +67,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 def _pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
     def encoded(batches):
-        encoder = text_encoder(tokenizer_path)
+        encoder = TextEncoder(tokenizer_path)
         end = np.uint32(end_id).tobytes()
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):

@@ -29,8 +29,21 @@ _CUT = re.compile(r" (?<=\S )(?=\S)")
 _SETTLED = regex.compile(r"[\u0000-ɏ‐-‧€]*")
 
 
+@lru_cache(maxsize=2)
+def whole_tokens(path: str) -> frozenset[str]:
+    """Vocabulary strings that encode alone as one token, proven once per worker."""
+    tokenizer, pattern = load_tokenizer(path), regex.compile(PRE_TOKENS)
+    added = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ids = range(tokenizer.get_vocab_size(with_added_tokens=True))
+    strings = [s for s in tokenizer.decode_batch([[i] for i in ids], skip_special_tokens=False)
+               if s and "�" not in s]
+    encoded = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+    return frozenset(s for s, e in zip(strings, encoded)
+                     if len(e.ids) == 1 and s not in added and pattern.fullmatch(s))
+
+
 class TokenCounter:
-    """Counts per text piece, remembered for the life of the worker."""
+    """Counts per text piece, remembered for the life of the counter: one task."""
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
@@ -38,20 +51,11 @@ class TokenCounter:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.space = self.alphabet.pre_tokenize_str(" ")[0][0]
-        self.whole = self._proven()
+        self.whole = whole_tokens(path)
         self.model = self.tokenizer.model
         self.merged: dict[str, int] = {}
         self.pieces: dict[str, int] = {}
 
-    def _proven(self) -> frozenset[str]:
-        """Vocabulary strings that encode alone as one token."""
-        ids = range(self.tokenizer.get_vocab_size(with_added_tokens=True))
-        strings = [s for s in self.tokenizer.decode_batch([[i] for i in ids], skip_special_tokens=False)
-                   if s and "�" not in s]
-        encoded = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return frozenset(s for s, e in zip(strings, encoded)
-                         if len(e.ids) == 1 and s not in self.added and self.pattern.fullmatch(s))
-
     def _merge(self, pre_token: str) -> int:
         """Tokens of one pre-token: its bytes in the vocabulary's alphabet, merged by the library's model."""
         if pre_token.isascii() and pre_token.isprintable():
@@ -95,11 +99,6 @@ class TokenCounter:
         return [sum(map(self.pieces.__getitem__, s)) for s in split]
 
 
-@lru_cache(maxsize=2)
-def _counter(path: str) -> TokenCounter:
-    return TokenCounter(path)
-
-
 def count_tokens(documents: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                  limit: int = 1024) -> DataFrame:
     """Bytes and tokens of every whole text, and whether the tokens exceed ``limit``.
@@ -112,7 +111,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, id_col: str = "doc_i
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def counted(batches):
-        counter = _counter(tokenizer_path)
+        counter = TokenCounter(tokenizer_path)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)

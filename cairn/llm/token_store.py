@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.range_coder import IDS, decode_blocks, encode_blocks
-from cairn.llm.tokenizing import text_encoder
+from cairn.llm.tokenizing import TextEncoder
 from cairn.operators.ordering import running_totals
 
 MAGIC = b"CTS1"
@@ -70,7 +70,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def segments(batches):
-        encoder, end = text_encoder(tokenizer_path), np.uint32(end_id).tobytes()
+        encoder, end = TextEncoder(tokenizer_path), np.uint32(end_id).tobytes()
         ids, coded, size = [], [], 0
 
         def finished():

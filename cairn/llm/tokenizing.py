@@ -2,7 +2,9 @@
 
 Where a vocabulary drops white space, no token reaches across it, so the ids of
 a text are those of its space-separated words in order. Each distinct word then
-goes through the library once per worker instead of at every occurrence.
+goes through the library once per task instead of at every occurrence. A task makes
+its own encoder, so the words it remembers are freed with it and do not add up in
+Python workers that Spark keeps for later stages.
 """
 
 from __future__ import annotations
@@ -101,9 +103,3 @@ class TextEncoder:
         self._learn(set(filterfalse(self.words.__contains__, chain.from_iterable(s for s in split if s))))
         get = self.words.__getitem__
         return [b"".join(map(get, s)) if s is not None else self._encode([t])[0] for t, s in zip(texts, split)]
-
-
-@lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """One encoder per worker process and file."""
-    return TextEncoder(path)
