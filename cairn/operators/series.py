@@ -49,7 +49,8 @@ def savgol_smooth(long: DataFrame, series_keys: Sequence[str], order_col: str, w
 
     Interior points take the fit over the window centred on them; the first and
     last ``window // 2`` points take the fit over the first or last full window.
-    Series shorter than the window get null.
+    Series shorter than the window get null, and so does every point whose window
+    holds a null reading; readings beside it keep their weights.
     """
     half = window // 2
     hat = savgol_hat(window, degree)
@@ -58,8 +59,9 @@ def savgol_smooth(long: DataFrame, series_keys: Sequence[str], order_col: str, w
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     whole_desc = (Window.partitionBy(*series_keys).orderBy(F.col(order_col).desc())
                   .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    readings = F.collect_list(F.struct(F.col(value_col).alias("value")))  # in structs, as a bare null would be left out
     staged = (long
-              .withColumn("_win", F.collect_list(value_col).over(ordered.rowsBetween(-half, half)))
+              .withColumn("_win", readings.over(ordered.rowsBetween(-half, half))["value"])
               .withColumn("_pos", F.row_number().over(ordered) - 1)
               .withColumn("_n", F.count(F.lit(1)).over(whole)))
     staged = (staged

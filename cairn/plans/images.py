@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
@@ -163,7 +165,8 @@ def softmax_head(spark: SparkSession, base_dir: str) -> DataFrame:
     """Multinomial logistic classifier of driver activity over pooled pixel features."""
     readable = _readable(spark, base_dir).where(F.col("classname").rlike("^c[0-9]$"))
     labelled = readable.withColumn("label", F.substring("classname", 2, 1).cast("double"))
-    split = exact_holdout(pooled_image_features(labelled), "image_id", 0.2, SEED).cache()
+    features = pooled_image_features(labelled).select("image_id", "label", "features")  # pixels stay out of the shuffle
+    split = exact_holdout(features, "image_id", 0.2, SEED).cache()
     model = LogisticRegression(family="multinomial", maxIter=100, regParam=1e-3).fit(split.where(F.col("role") == "train"))
     model.write().save(f"{run_dir(spark, 'softmax_head')}/model")
     scored = model.transform(split)
@@ -172,25 +175,27 @@ def softmax_head(spark: SparkSession, base_dir: str) -> DataFrame:
                          .alias("predicted"), F.array_max(probs).alias("probability"))
 
 
-def batch_inference(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Normalise every readable image and apply a supplied model to the whole table in batches.
+def linear_scorer() -> Callable[[np.ndarray], np.ndarray]:
+    """A fixed linear model with ten classes over 48 pooled features."""
+    weights = np.random.default_rng(SEED).normal(size=(48, 10))
 
-    The model here is a fixed linear scorer over pooled features, standing for
-    any caller's network: ``predict_batch_udf`` hands it numpy batches.
-    """
-    def make_predict_fn():
-        rng = np.random.default_rng(SEED)
-        weights = rng.normal(size=(48, 10))
+    def predict(x: np.ndarray) -> np.ndarray:
+        logits = (x - 0.5) @ weights
+        logits -= logits.max(axis=1, keepdims=True)
+        p = np.exp(logits)
+        return p / p.sum(axis=1, keepdims=True)
 
-        def predict(x: np.ndarray) -> np.ndarray:
-            logits = (x - 0.5) @ weights
-            logits -= logits.max(axis=1, keepdims=True)
-            p = np.exp(logits)
-            return p / p.sum(axis=1, keepdims=True)
+    return predict
 
-        return predict
 
-    classify = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.DoubleType()), batch_size=256,
+def batch_inference(spark: SparkSession, base_dir: str,
+                    load_model: Callable[[], Callable[[np.ndarray], np.ndarray]] = linear_scorer) -> DataFrame:
+    """Apply a caller's model to every readable image in batches.
+
+    ``load_model`` runs once per worker and returns a function from a batch of pooled
+    features (images by 48, from 0 to 1) to class scores (images by classes).
+    """
+    classify = predict_batch_udf(load_model, return_type=T.ArrayType(T.DoubleType()), batch_size=256,
                                  input_tensor_shapes=[[48]])
     feats = _readable(spark, base_dir).select("image_id", im.pooled_features().alias("x"))
     scored = feats.select("image_id", classify("x").alias("p"))

@@ -56,6 +56,15 @@ def _numpy_savgol(x, window=51, degree=3):
     return out
 
 
+def test_savgol_keeps_null_readings_in_place(spark):
+    values = [float(i * i) for i in range(20)]
+    rows = [(1, i, None if i == 12 else v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "unit_num long, cycle int, value double")
+    got = {r.cycle: r.smoothed for r in savgol_smooth(df, ["unit_num"], "cycle", window=5, degree=2).collect()}
+    assert sorted(i for i, g in got.items() if g is None) == [10, 11, 12, 13, 14]
+    assert all(g == pytest.approx(values[i], abs=1e-6) for i, g in got.items() if g is not None)
+
+
 def test_savgol_matches_least_squares_and_keeps_cubics(spark):
     rng = np.random.default_rng(3)
     rows = []

@@ -163,3 +163,28 @@ def test_corners_are_separated_peaks(spark, frame):
 def test_grey_share_on_data(spark, sf_dir):
     rows = I.grayscale_share(spark, sf_dir).collect()
     assert all(0 <= r.share <= 1 and r.n_grey <= r.n_images for r in rows)
+
+
+def test_batch_inference_applies_the_given_model(spark, sf_dir):
+    def brightest_cell():
+        return lambda x: x.reshape(len(x), 16, 3).mean(axis=2)
+
+    readable = I._readable(spark, sf_dir).select("image_id", im.pooled_features().alias("x")).collect()
+    want = {r.image_id: np.array(r.x).reshape(16, 3).mean(axis=1) for r in readable}
+    got = I.batch_inference(spark, sf_dir, brightest_cell).collect()
+    assert len(got) == len(want) > 0
+    for r in got:
+        assert r.score == pytest.approx(want[r.image_id].max())
+        assert want[r.image_id][r.predicted_class] == pytest.approx(r.score)
+
+
+def test_softmax_head_scores_every_labelled_image(spark, sf_dir):
+    labelled = {r.image_id: r.classname for r in I._readable(spark, sf_dir).where("classname rlike '^c[0-9]$'")
+                .select("image_id", "classname").collect()}
+    rows = I.softmax_head(spark, sf_dir).collect()
+    assert sorted(r.image_id for r in rows) == sorted(labelled)
+    assert {r.role for r in rows} == {"train", "test"}
+    assert all(0.1 <= r.probability <= 1 for r in rows)
+    train = [r for r in rows if r.role == "train"]
+    most_common = max(map(list(labelled.values()).count, set(labelled.values()))) / len(labelled)
+    assert sum(r.predicted == labelled[r.image_id] for r in train) / len(train) > most_common
