@@ -1,9 +1,10 @@
 """Web archives (WARC) and their fixity: replicas compared by hash trees.
 
-Every archive file gets a tree of hashes. Its leaves are the records, as the byte
-ranges an index lists in order; a node hashes the range its children cover. Equal
-roots prove equal files. Where they differ, only the children of differing nodes are
-compared, down to the records that are damaged.
+Every record is compressed on its own, so damage to a stored file stays within the
+records whose bytes it hits. Every archive file gets a tree of hashes. Its leaves are
+the records, as the stored byte ranges an index lists in order; a node hashes the range
+its children cover. Equal roots prove equal files. Where they differ, only the children
+of differing nodes are compared, down to the records that are damaged.
 """
 
 from __future__ import annotations
@@ -11,9 +12,11 @@ from __future__ import annotations
 import hashlib
 import zlib
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from cairn.llm.shared_tables import written
 
@@ -22,25 +25,41 @@ FAN = 16
 _END = "\r\n\r\n"
 
 
+def gzip_member(record: bytes) -> bytes:
+    """The record as a gzip member of its own.
+
+    A member closes with the record's size, whose last byte is zero below 16 MiB. Longer
+    records are followed by an empty member, so that a zero byte ends every record.
+    """
+    member = zlib.compress(record, wbits=31)
+    return member if member[-1] == 0 else member + zlib.compress(b"", wbits=31)
+
+
+@F.pandas_udf(BinaryType())
+def _zipped(records: pd.Series) -> pd.Series:
+    return records.map(gzip_member)
+
+
 def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """A WARC 1.1 resource record (``value``) per page, dealt into files; null urls and pages become empty.
+    """A gzipped WARC 1.1 resource record (``value``) per page, dealt into files; nulls become empty.
 
     Within a file records stand in the order of ``record`` and ``rank``.
     """
     html = F.coalesce(html_col, F.lit(""))
-    head = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.col(id_col).cast("string"),
+    head = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
+                    F.coalesce(F.col(id_col).cast("string"), F.lit("")),
                     F.lit(">\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce(url_col, F.lit("")), r"\s", "%20"),
                     F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(html).cast("string"),
                     F.lit(_END))
     files = -(-pages.count() // FILE_RECORDS) or 1
     return pages.select(F.pmod(F.xxhash64(id_col), F.lit(files)).cast("int").alias("file"),
                         F.col(id_col).alias("record"), F.xxhash64(html, url_col).alias("rank"),
-                        F.concat(head, html).alias("value"))
+                        _zipped(F.concat(head, html, F.lit(_END)).cast("binary")).alias("value"))
 
 
 def archive_index(records: DataFrame) -> DataFrame:
-    """Number (``at``) and byte range (``start``, ``end``) of every record in its file."""
-    sizes = records.select("file", "record", "rank", (F.octet_length("value") + len(_END)).alias("size"))
+    """Number (``at``) and stored byte range (``start``, ``end``) of every record in its file."""
+    sizes = records.select("file", "record", "rank", F.octet_length("value").alias("size"))
     order = Window.partitionBy("file").orderBy("record", "rank")
     end = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
     return sizes.select("file", (F.row_number().over(order) - 1).alias("at"), "record",
@@ -49,25 +68,14 @@ def archive_index(records: DataFrame) -> DataFrame:
 
 def write_archive(records: DataFrame, path: str) -> None:
     """Write the records as gzipped WARC files, one in each folder ``file=<number>``."""
-    (records.repartition("file").sortWithinPartitions("file", "record", "rank").select("file", "value")
-     .write.partitionBy("file").option("lineSep", _END).option("compression", "gzip").text(path))
-
-
-def _unzipped(content: bytes) -> bytes:
-    """What of a gzipped file can still be read; a damaged stream ends where its damage begins."""
-    stream, out = zlib.decompressobj(31), []
-    try:
-        while content:
-            out.append(stream.decompress(content))
-            content = stream.unused_data
-            stream = zlib.decompressobj(31)
-    except zlib.error:
-        pass
-    return b"".join(out)
+    # The text writer puts bytes out as they are and needs a separator: the zero byte that ends every record.
+    value = F.expr("substring(value, 1, octet_length(value) - 1)").cast("string").alias("value")
+    (records.repartition("file").sortWithinPartitions("file", "record", "rank").select("file", value)
+     .write.partitionBy("file").option("lineSep", "\0").option("compression", "none").text(path))
 
 
 def _leaves(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
-    """Hash of every indexed byte range of a replica; what follows the last range is one more leaf."""
+    """Hash of every indexed byte range of a replica as stored; what follows the last range is one more leaf."""
     files = (spark.read.format("binaryFile").load(f"{path}/file=*").select(
         F.regexp_extract("path", r"file=(\d+)", 1).cast("int").alias("file"), "content"))
     ranges = index.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("at", "start", "end"))).alias("ranges"))
@@ -75,7 +83,7 @@ def _leaves(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
     def hashed(batches):
         for batch in batches:
             for file, ranges, content in zip(*(batch.column(c) for c in ("file", "ranges", "content"))):
-                data = memoryview(_unzipped(content.as_py() or b""))
+                data = memoryview(content.as_buffer() if content.is_valid else b"")
                 cuts = [(r["start"], r["end"]) for r in ranges.as_py()]
                 cuts.append((cuts[-1][1], max(len(data), cuts[-1][1])))
                 yield pa.RecordBatch.from_arrays(

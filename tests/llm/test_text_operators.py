@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import re
 import zlib
@@ -16,7 +17,7 @@ from cairn.llm.quality import score_quality, train_quality
 from cairn.llm.range_coder import decode_blocks, encode_blocks
 from cairn.llm.token_counts import count_tokens
 from cairn.llm.token_store import pack_segment, read_tokens, unpack_segment, write_tokens
-from cairn.llm.web_archive import archive_index, damaged_records, warc_records, write_archive
+from cairn.llm.web_archive import archive_index, damaged_records, gzip_member, warc_records, write_archive
 from tests.llm.conftest import sentence
 
 
@@ -157,13 +158,29 @@ def test_quality_on_held_out_texts(spark, documents, nothing):
 
 def test_archive_audit_finds_damaged_records(spark, tmp_path):
     pages = spark.createDataFrame([(k, f"http://a.b/{k}", "<p>\r\n\r\n" + sentence(k, 30)) for k in range(300)]
-                                  + [(400, None, None), (401, "", "é")], "page_id long, url string, html string")
+                                  + [(400, None, None), (401, "", "é"), (None, "", "")],
+                                  "page_id long, url string, html string")
     records = warc_records(pages)
     index = archive_index(records)
-    # Damage made up for the test: one letter changed in three records.
-    damaged = records.selectExpr("file", "record", "rank", "if(record in (5, 77, 299), translate(value, 'e', '3'), value) value")
-    for name, rows in (("one", records), ("two", records), ("bad", damaged)):
-        write_archive(rows, str(tmp_path / name))
+    for name in ("one", "two", "bad"):
+        write_archive(records, str(tmp_path / name))
     assert damaged_records(spark, str(tmp_path / "one"), str(tmp_path / "two"), index).count() == 0
-    found = damaged_records(spark, str(tmp_path / "one"), str(tmp_path / "bad"), index).collect()
+    stored, = (tmp_path / "bad").glob("file=*/part-*")
+    places = {r.record: (r.start, r.end) for r in index.collect()}
+    content = bytearray(stored.read_bytes())
+    assert len(content) == max(end for _, end in places.values())
+    whole = gzip.decompress(content)  # any gzip reader takes the file
+    assert whole.count(b"WARC/1.1\r\n") == 303 and whole.endswith("\r\n\r\né\r\n\r\n".encode())
+    # Damage made up for the test: one stored byte flipped at the start, inside and at the end of a record.
+    for at in (places[5][0], sum(places[77]) // 2, places[299][1] - 1):
+        content[at] ^= 16
+    (tmp_path / "flipped" / stored.parent.name).mkdir(parents=True)
+    (tmp_path / "flipped" / stored.parent.name / "part-0").write_bytes(content)
+    found = damaged_records(spark, str(tmp_path / "one"), str(tmp_path / "flipped"), index).collect()
     assert sorted(r.record for r in found) == [5, 77, 299]
+
+
+def test_records_of_any_size_end_with_a_zero_byte():
+    for size in (0, 5, 1 << 24, (1 << 24) + 5):
+        member = gzip_member(bytes(size))
+        assert member[-1] == 0 and gzip.decompress(member) == bytes(size)
