@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences, one written table per stage.
 
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps, with the
-columns of ``documents``; the last returns where every document's tokens are packed.
+columns of ``documents``; the last returns every document's tokens and where they are packed.
 ``docs`` is what the stage before kept, so every decision takes effect downstream.
+
+An id names one document. Rows without an id are documents too, told apart by their text.
 """
 
 from __future__ import annotations
@@ -23,6 +25,12 @@ from cairn.sources.tables import read_table
 PASSAGE_BYTES = 200
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a ``key``: their id or, without one, a number from 2**62 up made from their text."""
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("key", F.coalesce("doc_id", made))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality_model(spark, read_table(spark, data_dir, "documents").select("doc_id", "text"), data_dir)
@@ -30,22 +38,27 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each document, and of near duplicates only the one with the smallest id; null ids come last."""
+    rows = written(keyed(docs).withColumn("row", F.monotonically_increasing_id()), "rows")
+    known = rows.select("row", "key", F.isnull("text").alias("empty"))
+    groups = near_duplicates(rows, "row").select("row", "component_id").join(known, "row")
+    firsts = groups.groupBy("component_id").agg(F.min(F.struct("key", "empty", "row")).alias("first"))
+    kept = firsts.groupBy("first.key").agg(F.min(F.struct("first.empty", "first.row")).alias("one")).select("one.row")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that repeat across the corpus; emptied documents go."""
-    clean = without_repeats(docs, PASSAGE_BYTES).select("doc_id", F.col("text").alias("clean"), "n_removed")
-    merged = docs.drop("text", "n_chars").join(clean, "doc_id").where("n_removed = 0 or trim(clean) <> ''")
+    clean = without_repeats(keyed(docs), PASSAGE_BYTES, "key").select("key", F.col("text").alias("clean"), "n_removed")
+    merged = keyed(docs).drop("text", "n_chars").join(clean, "key").where("n_removed = 0 or trim(clean) <> ''")
     return merged.withColumns({"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}).select(*docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no ten-word window of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = find_contamination(keyed(docs), benchmark, id_col="key").where("n_hit > 0").select("key")
+    return keyed(docs).join(found, "key", "left_anti").select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
