@@ -63,7 +63,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token sequences of at most 4,096 ids, one row per piece of a document."""
-    return pack_documents(docs, tokenizer_path(WORD_TOKENIZER))
+    return pack_documents(docs, tokenizer_path(WORD_TOKENIZER), with_ids=True)
 
 
 STAGES = [

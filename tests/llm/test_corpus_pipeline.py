@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.conftest import sentence
@@ -41,3 +45,12 @@ def test_every_stage_keeps_each_document_once(spark, corpus):
             assert len(rows) == 53 and set(rows) >= good | marked
         else:
             assert len(rows) == len(wanted) and set(rows) == wanted
+
+
+def test_packed_sequences_hold_the_token_ids(spark, corpus):
+    docs = corpus_pipeline.read_table(spark, corpus, "documents")
+    rows = corpus_pipeline.packed_sequences(spark, docs, corpus).collect()
+    tokenizer = Tokenizer.from_file(corpus_pipeline.tokenizer_path(corpus_pipeline.WORD_TOKENIZER))
+    wanted = [[*tokenizer.encode(r.text, add_special_tokens=False).ids, 1] for r in docs.collect()]
+    assert all((len(r.ids), zlib.crc32(r.ids)) == (4 * r.length, r.ids_crc32) for r in rows)
+    assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in rows) == sorted(wanted)
