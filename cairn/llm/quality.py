@@ -20,7 +20,7 @@ from cairn.llm.sampling import bounded_sample
 from cairn.llm.text_arrays import LOWER_ASCII, NOT_SPACE, chunks, prefix_sums, span_hashes, word_spans
 
 PASSAGE_BYTES = 1000
-TRAINING_PASSAGES = 32  # of one document, evenly spread; scoring reads all
+TRAINING_PASSAGES = 200_000  # of all sampled documents together; a passage takes some 600 bytes on the driver
 _KINDS = np.full(256, 11, np.uint8)
 for _kind, _bytes in enumerate([b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ",
                                 b"\n\r\t\v\f", b".,;:?'\"-", b"!", b"|", b"#$%&*@^~=+_<>\\/`", b"()[]{}"]):
@@ -119,24 +119,33 @@ class AttentionModel:
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", max_documents: int = 6_000) -> AttentionModel | None:
+                  label_col: str = "quality", max_documents: int = 6_000,
+                  max_passages: int = TRAINING_PASSAGES) -> AttentionModel | None:
     """Learn from the texts of labelled documents; None when there is no label to learn from.
 
-    At most about ``max_documents`` labels are used, drawn by a hash of the id, and up
-    to 32 passages of each text, so what reaches the driver is bounded.
+    At most about ``max_documents`` labels are used, drawn by a hash of the id, and fewer
+    where texts are long, so what reaches the driver is bounded. Every passage of the
+    documents drawn is learnt from.
     """
-    known = bounded_sample(labels.where(F.col(label_col).isNotNull()), id_col, max_documents).select(
-        F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
+    known = labels.where(F.col(label_col).isNotNull())
+
+    def drawn(most):
+        chosen = bounded_sample(known, id_col, most).select(
+            F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
+        return documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+
+    texts = drawn(max_documents)
+    n, passages = texts.agg(F.count("*"), F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) / PASSAGE_BYTES + 1)).first()
+    if n and passages > max_passages:
+        texts = drawn(max(1, int(n * max_passages / passages)))
 
     def described(batches):
         for rows, flat, offsets in chunks(batches):
             features, first = passage_features(flat, offsets)
-            chosen = [features[a:b][np.linspace(0, b - a - 1, min(b - a, TRAINING_PASSAGES)).astype(int)]
-                      for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id").cast(pa.string()), rows.column("label"),
-                 pa.array([c.astype(np.float32).tobytes() for c in chosen], pa.binary())], ["id", "label", "features"])
+                 pa.array([features[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())],
+                ["id", "label", "features"])
 
     rows = texts.mapInArrow(described, "id string, label double, features binary").collect()
     if not rows:

@@ -156,6 +156,18 @@ def test_quality_on_held_out_texts(spark, documents, nothing):
     assert score_quality(nothing, train_quality(nothing, labels)).count() == 0
 
 
+def test_quality_learns_from_every_passage_of_long_texts(spark):
+    # Made-up texts of 40 passages; one shouted passage, the fifth, makes a text bad.
+    texts = [sentence(k, 8000)[:40_000] for k in range(60)]
+    rows = [(k, t if k % 2 else t[:4000] + "BUY NOW!! " * 100 + t[5000:]) for k, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, quality int")
+    scored = score_quality(frame, train_quality(frame, labels)).collect()
+    assert all(r.predicted == r.doc_id % 2 for r in scored)
+    few = train_quality(frame, labels, max_passages=800)  # half of the documents, each of them whole
+    assert all(r.predicted == r.doc_id % 2 for r in score_quality(frame, few).collect())
+
+
 def test_archive_audit_finds_damaged_records(spark, tmp_path):
     pages = spark.createDataFrame([(k, f"http://a.b/{k}", "<p>\r\n\r\n" + sentence(k, 30)) for k in range(300)]
                                   + [(400, None, None), (401, "", "é"), (None, "", "")],
