@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+from cairn.llm import repeated_text
 from cairn.llm.components import components
 from cairn.llm.near_duplicates import near_duplicates
 from cairn.llm.repeated_text import without_repeats
@@ -66,6 +67,13 @@ def test_repeated_passages_equal_counted_strings(documents, texts, nothing):
     assert without_repeats(nothing, length).count() == 0
 
 
+def test_large_groups_give_the_same_repeats(documents, monkeypatch):
+    spans = lambda: {r.doc_id: r.spans for r in repeated_text.without_repeats(documents, 200).collect()}
+    sorted_ = spans()
+    monkeypatch.setattr(repeated_text, "LARGEST_GROUP", 0)  # now the strings of every group are counted
+    assert spans() == sorted_ and any(sorted_.values())
+
+
 def test_vectors_link_exactly_where_the_cosine_allows(spark):
     draw = random.Random(5)
     rows = []
