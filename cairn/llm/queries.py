@@ -11,6 +11,7 @@ from cairn.llm.contamination import find_contamination
 from cairn.llm.languages import identify_languages, train_languages
 from cairn.llm.near_duplicates import near_duplicates
 from cairn.llm.packing import pack_documents
+from cairn.llm.phrases import collocations
 from cairn.llm.quality import AttentionModel, score_quality, train_quality
 from cairn.llm.repeated_text import without_repeats
 from cairn.llm.token_counts import count_tokens
@@ -92,3 +93,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of equal label at a cosine of 0.93 or more, with their link counts and groups."""
     return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(read_table(spark, data_dir, "documents"))
