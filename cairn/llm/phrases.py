@@ -20,7 +20,7 @@ from cairn.llm.shared_tables import written
 from cairn.llm.text_arrays import (LOWER_ASCII, byte_table, chunks, mix, prefix_sums, span_hashes, text_bytes,
                                    word_spans)
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 PIECE_ENDS = byte_table((10, 13), *[(ord(c),) * 2 for c in "!,.:;?"])
 WORD_BYTES = ~(PIECE_ENDS | byte_table((9, 9), (32, 32)))
 RANKED = 1 << 20

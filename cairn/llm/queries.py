@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cairn.llm.contamination import find_contamination
 from cairn.llm.languages import identify_languages, train_languages
 from cairn.llm.near_duplicates import near_duplicates
+from cairn.llm.nearest import largest_products
 from cairn.llm.packing import pack_documents
 from cairn.llm.phrases import collocations
 from cairn.llm.quality import AttentionModel, score_quality, train_quality
@@ -98,3 +99,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language."""
     return collocations(read_table(spark, data_dir, "documents"))
+
+
+def best_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others."""
+    return largest_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
