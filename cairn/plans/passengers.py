@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import profile
-from cairn.operators.features import (PASSENGER_DESIGN, extract_title, fit_passenger_imputation,
-                                      passenger_design)
+from cairn.operators.features import (MILITARY_PATTERN, PASSENGER_DESIGN, PROFESSIONAL_PATTERN, ROYALTY_PATTERN,
+                                      extract_title, fit_passenger_imputation, passenger_design)
 from cairn.operators.sampling import exact_holdout, stratified_folds as fold_rows
 from cairn.plans.common import labelled_passengers, passengers_once
 from cairn.sources.tables import SCHEMAS, read_table
@@ -65,6 +65,21 @@ def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
     return fold_rows(rows, "PassengerId", "Survived", 3, SEED).select("PassengerId", "fold")
 
 
+OUTCOME_MEANS = ["Survived", *PASSENGER_NUMERIC]
+# Title words searched for in names; where two fit at one place, the one written first counts.
+TITLE_WORDS = {"working": "Mr|Mrs|Miss|Mlle|Ms", "professional": PROFESSIONAL_PATTERN, "military": MILITARY_PATTERN,
+               "royalty": ROYALTY_PATTERN}
+
+
+def title_pattern_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passengers and mean survival, class, age, family and fare per title word that each pattern finds."""
+    title = extract_title(F.col("Name"))
+    words = F.array(*[F.struct(F.lit(name).alias("pattern"), F.regexp_substr(title, F.lit(pattern)).alias("word"))
+                      for name, pattern in TITLE_WORDS.items()])
+    found = labelled_passengers(spark, base_dir).select(F.inline(words), *OUTCOME_MEANS).where("word is not null")
+    return found.groupBy("pattern", "word").agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in OUTCOME_MEANS])
+
+
 # ---- expected results as SQL over the raw tables (DuckDB dialect) ---------------------
 
 _PASSENGER_TYPES = {f.name: f.dataType.simpleString() for f in SCHEMAS["passengers"].fields}
@@ -80,15 +95,22 @@ MISSING_PROFILE_SQL = " UNION ALL ".join(
     + (f" OR isnan(\"{c}\")" if t == "double" else "")
     + ") / count(*) AS pct FROM passengers" for c, t in _PASSENGER_TYPES.items())
 
+_TITLE_SQL = ("CASE WHEN strpos(Name, ',') > 0 THEN "
+              "trim(regexp_extract(Name, '^[^,]*,([^.,]*)', 1)) END")
+
+TITLE_PATTERN_MEANS_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS pattern, regexp_extract({_TITLE_SQL}, '{pattern}') AS word, count(*) AS n,
+       avg(Survived) AS Survived, avg(Pclass) AS Pclass, avg(Age) AS Age, avg(SibSp) AS SibSp, avg(Parch) AS Parch,
+       avg(Fare) AS Fare
+FROM (SELECT DISTINCT * FROM passengers) WHERE Survived IS NOT NULL AND regexp_matches({_TITLE_SQL}, '{pattern}')
+GROUP BY 2""" for name, pattern in TITLE_WORDS.items())
+
 GROUP_MEANS_SQL = """
 SELECT Survived, count(*) AS n, avg(Pclass) AS Pclass, avg(Age) AS Age, avg(SibSp) AS SibSp,
        avg(Parch) AS Parch, avg(Fare) AS Fare
 FROM (SELECT DISTINCT * FROM passengers) WHERE Survived IS NOT NULL GROUP BY Survived
 """
 
-_TITLE_SQL = ("CASE WHEN strpos(Name, ',') > 0 THEN "
-              "trim(regexp_extract(Name, '^[^,]*,([^.,]*)', 1)) END")
-
 CROSSTAB_SQL = f"""
 WITH t AS (SELECT {_TITLE_SQL} AS title, Survived FROM (SELECT DISTINCT * FROM passengers)
            WHERE Survived IS NOT NULL),

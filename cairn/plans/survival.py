@@ -2,13 +2,13 @@
 
 The design is ``passenger_features`` restricted to labelled passengers: 12
 numeric features plus a constant. Logistic fits use the distributed Newton
-solver of ``operators.logit``; forests and boosted trees are Spark ML.
+solver of ``operators.logit``; forests are Spark ML.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.operators import metrics as M
+from cairn.operators.boosting import boosted_score
 from cairn.operators.features import (MILITARY_PATTERN, PASSENGER_DESIGN, PROFESSIONAL_PATTERN, ROYALTY_PATTERN,
                                       exact_median, extract_title, fit_levels, fit_passenger_imputation, indicator,
                                       passenger_design, x_log_x)
-from cairn.operators.logit import (FitError, fit_logit, fit_logit_models, leverage, linear_predictor,
+from cairn.operators.logit import (fit_logit, fit_logit_models, leverage, linear_predictor,
                                    normal_p_value, null_log_likelihood, probability)
 from cairn.operators.profile import equal_width_bins, missing_profile
 from cairn.operators.sampling import exact_holdout, ordered_folds, row_position
+from cairn.plans.boosted import stopped_early
 from cairn.plans.common import labelled_passengers, passengers_once
 from cairn.plans.passengers import labelled_design
 from cairn.session import run_dir
@@ -31,8 +33,6 @@ SEED = 42
 Z95 = 1.959964
 FOREST_TREES = 1000
 FOREST_DEPTH = 6
-# Smallest leaf of the boosted trees: deep trees with one-row leaves overfit after the first round.
-BOOSTED_MIN_LEAF = 10
 
 COEF_SCHEMA = T.StructType([T.StructField(n, T.StringType() if n == "term" else T.DoubleType())
                             for n in ("term", "coef", "std_err", "z", "p_value", "ci_low", "ci_high")])
@@ -133,6 +133,18 @@ def influential_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "n bigint, share_influential double, share_extreme double, top5 array<bigint>")
 
 
+def outlier_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passengers with an influential (Cook's D > 4/n) and extreme (standardised residual > 3) row, and their features."""
+    design, fit = _unpenalised(spark, base_dir)
+    rows = influence(design, fit)
+    s = rows.agg(F.count("*").alias("n"), F.avg("pearson_resid").alias("m"),
+                 F.stddev_pop("pearson_resid").alias("sd")).first()
+    resid = F.abs(F.try_divide(F.col("pearson_resid") - s["m"], F.lit(s["sd"])))
+    flagged = rows.select("PassengerId", "cooks_d", resid.alias("std_resid")).where(
+        (F.col("cooks_d") > 4.0 / max(s["n"], 1)) & (F.col("std_resid") > 3))
+    return flagged.join(design, "PassengerId").select("PassengerId", "cooks_d", "std_resid", "Survived", *PASSENGER_DESIGN)
+
+
 def residual_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standardised deviance residuals in PassengerId order."""
     design, fit = _unpenalised(spark, base_dir)
@@ -300,75 +312,6 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(f, float(v)) for f, v in zip(PASSENGER_DESIGN, imp)], "feature string, importance double")
 
 
-def boosted_early_stopping(train: DataFrame, valid: DataFrame, max_iter: int = 80, depth: int = 14,
-                           step: float = 0.25, patience: int = 10, seed: int = SEED, **params):
-    """Boost until ``patience`` rounds pass without a validation log-loss gain; keep the best round.
-
-    Without row subsampling the first m trees of a fit do not depend on how many
-    rounds were asked for, so the fit grows by doubling the round budget until
-    the stopping point is inside it (or ``max_iter`` is reached). Per-round
-    validation losses come from the trees' own predictions in one pass.
-    """
-    params.setdefault("minInstancesPerNode", BOOSTED_MIN_LEAF)
-    budget = min(max_iter, 2 * patience)
-    while True:
-        gbt = GBTClassifier(labelCol="label", maxIter=budget, maxDepth=depth, stepSize=step, seed=seed, **params)
-        model = gbt.fit(train)
-        best, stopped = _best_round(model, valid, patience)
-        if stopped or budget >= max_iter:
-            return model, best
-        budget = min(max_iter, budget * 2)
-
-
-def _best_round(model, valid: DataFrame, patience: int) -> tuple[int, bool]:
-    """(best round, whether ``patience`` rounds without gain followed it)."""
-    staged = valid
-    for i, t in enumerate(model.trees):
-        staged = t.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(staged)
-    margin = F.lit(0.0)
-    losses = []
-    for i, w in enumerate(model.treeWeights):
-        margin = margin + F.lit(float(w)) * F.col(f"_t{i}")
-        p = F.lit(1.0) / (1 + F.exp(-2 * margin))
-        losses.append(F.avg(M.log_loss_term(F.col("label"), p)).alias(f"l{i}"))
-    row = staged.agg(*losses).first()
-    best, best_loss, since = 1, float("inf"), 0
-    for i in range(len(model.treeWeights)):
-        loss = row[f"l{i}"]
-        if loss < best_loss - 1e-12:
-            best, best_loss, since = i + 1, loss, 0
-        else:
-            since += 1
-            if since >= patience:
-                return best, True
-    return best, False
-
-
-def boosted_scores(model, rounds: int, data: DataFrame) -> DataFrame:
-    """Probability of survival from the first ``rounds`` trees."""
-    staged = data
-    for i, t in enumerate(model.trees[:rounds]):
-        staged = t.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(staged)
-    margin = F.lit(0.0)
-    for i, w in enumerate(model.treeWeights[:rounds]):
-        margin = margin + F.lit(float(w)) * F.col(f"_t{i}")
-    return staged.withColumn("score", F.lit(1.0) / (1 + F.exp(-2 * margin))).drop(*[f"_t{i}" for i in range(rounds)])
-
-
-def boosted_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Boosted trees (≤ 80 rounds, depth 14, rate 0.25) with early stopping on a validation share."""
-    data = _split_design(spark, base_dir, 0.2)
-    train = exact_holdout(data.where(F.col("role") == "train").drop("role"), "PassengerId", 0.2, SEED + 1,
-                          names=("fit", "valid")).cache()
-    model, rounds = boosted_early_stopping(train.where(F.col("role") == "fit"), train.where(F.col("role") == "valid"))
-    model.write().save(f"{run_dir(spark, 'boosted_fit')}/model")
-    test = boosted_scores(model, rounds, data.where(F.col("role") == "test"))
-    test = test.select(F.col("Survived").alias("label"), "score", (F.col("score") >= 0.5).cast("int").alias("prediction"))
-    acc = M.accuracy_log_loss(test).first()["accuracy"]
-    area = M.auc_single(test).first()["auc"]
-    return spark.createDataFrame([(rounds, acc, area)], "rounds_used int, accuracy double, auc double")
-
-
 # ---- end-to-end jobs --------------------------------------------------------------------
 
 def passenger_survival_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -391,10 +334,8 @@ def passenger_survival_job(spark: SparkSession, base_dir: str) -> DataFrame:
                             elasticNetParam=0.0, maxIter=500, tol=1e-10).fit(train)
     lr.write().save(f"{work}/models/logistic")
     scored.append(positive_score(lr.transform(design)).withColumn("model", F.lit("logistic")))
-    inner = exact_holdout(train, "PassengerId", 0.2, SEED + 1, role_col="inner", names=("fit", "valid")).cache()
-    gbt, rounds = boosted_early_stopping(inner.where(F.col("inner") == "fit"), inner.where(F.col("inner") == "valid"))
-    gbt.write().save(f"{work}/models/boosted")
-    scored.append(boosted_scores(gbt, rounds, design).withColumn("model", F.lit("boosted")))
+    trees = stopped_early(spark, train.select("PassengerId", "label", *PASSENGER_DESIGN), "label", f"{work}/models/boosted")
+    scored.append(design.withColumn("score", boosted_score(trees)).withColumn("model", F.lit("boosted")))
     cols = ["PassengerId", "model", "role", "label", "score"]
     every = scored[0].select(*cols)
     for s in scored[1:]:
@@ -429,46 +370,3 @@ def passenger_baseline_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     n_train = data.where(F.col("role") == "train").count()
     return spark.createDataFrame([(n_train, r["n"], r["accuracy"], r["log_loss"])],
                                  "n_train bigint, n_holdout bigint, accuracy double, log_loss double")
-
-
-__all__ = ["FitError"]
-
-
-# ---- hyper-parameter search -------------------------------------------------------------
-
-def boosted_candidate(params: dict) -> GBTClassifier:
-    """Spark boosted trees for one grid point: rounds, depth, rate; gamma as the minimum split gain.
-
-    Spark's trees have no L1 or L2 leaf penalty, so reg_alpha and reg_lambda are
-    recorded with the trial but do not change the fit.
-    """
-    return GBTClassifier(labelCol="label", maxIter=int(params["n_estimators"]), maxDepth=int(params["max_depth"]),
-                         stepSize=float(params["learning_rate"]), minInfoGain=float(params["gamma"]) / 100.0,
-                         minInstancesPerNode=BOOSTED_MIN_LEAF, seed=SEED)
-
-
-def random_search(spark: SparkSession, base_dir: str, candidates: int = 48, k: int = 3,
-                  parallelism: int = 8) -> DataFrame:
-    """Random search of boosted-tree settings by k-fold stratified accuracy on the 80% training share.
-
-    The best candidate is refitted on the whole training share and persisted
-    with its holdout accuracy.
-    """
-    from cairn.operators.sampling import stratified_folds
-    from cairn.operators.tuning import BOOSTED_GRID, random_search as search, sample_grid
-
-    work = run_dir(spark, "random_search")
-    data = _split_design(spark, base_dir, 0.2)
-    train = stratified_folds(data.where(F.col("role") == "train"), "PassengerId", "Survived", k, SEED).cache()
-    grid = sample_grid(BOOSTED_GRID, candidates, SEED)
-    trials = search(spark, train, grid, boosted_candidate, list(range(k)), parallelism, log_dir=f"{work}/trials")
-    best = trials.orderBy("rank").first()
-    model = boosted_candidate(grid[best.trial - 1]).fit(train)
-    model.write().save(f"{work}/best_model")
-    test = model.transform(data.where(F.col("role") == "test"))
-    acc = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    spark.createDataFrame([(best.trial, acc)], "trial int, holdout_accuracy double").write.parquet(f"{work}/best")
-    return trials.select("trial", F.col("gamma").cast("double"), F.col("reg_alpha").cast("double"),
-                         F.col("reg_lambda").cast("double"), F.col("learning_rate").cast("double"),
-                         F.col("max_depth").cast("int"), F.col("n_estimators").cast("int"), "mean_accuracy",
-                         "std_accuracy", F.col("rank").cast("int"))

@@ -14,6 +14,7 @@ CASES = [
     (P.crosstab, P.CROSSTAB_SQL, ["title", "Survived"]),
     (P.histogram, P.HISTOGRAM_SQL, ["bin"]),
     (P.passenger_features, P.PASSENGER_FEATURES_SQL, ["PassengerId"]),
+    (P.title_pattern_means, P.TITLE_PATTERN_MEANS_SQL, ["pattern", "word"]),
 ]
 
 

@@ -64,6 +64,12 @@ def test_model_stats_and_influence(spark, sf_dir):
         assert got[pid].cooks_d == pytest.approx(dd, rel=1e-5, abs=1e-12)
     out = S.influential_outliers(spark, sf_dir).first()
     assert out.share_influential == pytest.approx(np.mean(d > 4 / len(y)))
+    z = np.abs((r - r.mean()) / r.std())
+    flagged = df[(d > 4 / len(y)) & (z > 3)]
+    rows = {row.PassengerId: row for row in S.outlier_passengers(spark, sf_dir).collect()}
+    assert set(rows) == set(flagged.PassengerId) and rows
+    for _, want in flagged.iterrows():
+        assert [rows[want.PassengerId][c] for c in PASSENGER_DESIGN] == [want[c] for c in PASSENGER_DESIGN]
     order = sorted(zip(-d, df.PassengerId))[:5]
     assert out.top5 == [int(pid) for _, pid in order]
 
@@ -112,3 +118,51 @@ def test_planted_signal_forest_and_boosting(spark, sf_dir):
     imp = {r.feature: r.importance for r in S.feature_importance(spark, sf_dir).collect()}
     assert sum(imp.values()) == pytest.approx(1.0, abs=1e-9)
     assert "Sex_male" in sorted(imp, key=imp.get)[-2:]
+
+
+def test_box_tidwell_and_logit_profile_match_numpy(spark, sf_dir):
+    df, x, _ = numpy_design(sf_dir)
+    b = newton(x, df.Survived.to_numpy(float))[0]
+    profile = S.logit_profile(spark, sf_dir).collect()
+    for name in ("Age", "Fare"):
+        rows = [r for r in profile if r.predictor == name]
+        assert sum(r.n for r in rows) == len(df)
+        assert sum(r.n * r.logit_mean for r in rows) == pytest.approx((x @ b).sum(), rel=1e-6)
+        low, high = df[name].min(), df[name].max()
+        bins = np.minimum((df[name] - low) / (high - low) * 10, 9).astype(int)
+        assert {r.bin: r.n for r in rows} == bins.value_counts().to_dict()
+    used = df[(df.Age > 0) & (df.Fare > 0)]
+    design = np.column_stack([np.ones(len(used)), *[used[c].to_numpy(float) for c in PASSENGER_DESIGN],
+                              *[used[c] * np.log(used[c]) for c in ("Age", "Fare")]])
+    b, cov, _ = newton(design, used.Survived.to_numpy(float))
+    got = {r.variable: r for r in S.box_tidwell(spark, sf_dir).collect()}
+    for i, name in ((-2, "Age"), (-1, "Fare")):
+        p = math.erfc(abs(b[i] / math.sqrt(cov[i, i])) / math.sqrt(2))
+        assert got[name].coef == pytest.approx(b[i], rel=1e-4, abs=1e-8)
+        assert got[name].p_value == pytest.approx(p, rel=1e-3, abs=1e-9) and got[name].nonlinear == (p < 0.05)
+
+
+def test_feature_elimination_drops_the_smallest(spark, sf_dir):
+    rows = {r.n_features: r for r in S.rfe_cv(spark, sf_dir, k=3).collect()}
+    assert sorted(rows) == list(range(1, 13)) and sum(r.best for r in rows.values()) == 1
+    assert len({r.dropped for r in rows.values()}) == 12 and rows[1].dropped is None
+    coef = {r.term: abs(r.coef) for r in S.logistic_fit(spark, sf_dir).collect() if r.term != "const"}
+    assert rows[12].dropped == min(coef, key=coef.get)
+    top = max(r.cv_accuracy for r in rows.values())
+    assert min(n for n, r in rows.items() if r.cv_accuracy == top) == next(n for n, r in rows.items() if r.best)
+
+
+def test_title_terms_enter_the_table(spark, sf_dir):
+    rows = {r.term: r for r in S.passenger_title_logit(spark, sf_dir).collect()}
+    assert set(rows) == {"const", *S.TITLE_TERMS} and rows["Sex_male"].coef < 0
+    assert all(r.ci_low <= r.coef <= r.ci_high for r in rows.values())
+
+
+def test_survival_job_reports_every_model(spark, sf_dir):
+    labels = [r.Survived for r in P.labelled_design(spark, sf_dir).select("Survived").collect()]
+    rows = {r.model: r for r in S.passenger_survival_job(spark, sf_dir).collect()}
+    assert set(rows) == {"forest", "logistic", "boosted"}
+    share = max(np.mean(labels), 1 - np.mean(labels))
+    for r in rows.values():
+        assert r.n_train + r.n_holdout == len(labels) and r.n_holdout == math.ceil(0.2 * len(labels))
+        assert r.accuracy >= share + (0.06 if r.model == "boosted" else 0.08) and r.auc >= 0.72
