@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators import profile
+from cairn.operators.sampling import exact_holdout
 from cairn.operators.series import box_smooth as smooth_box
 from cairn.operators.series import long_form, savgol_smooth
+from cairn.session import run_dir
 from cairn.sources.files import read_sensor_text
 from cairn.sources.tables import ENGINE_SENSORS, ENGINE_SETTINGS, read_table
 
+SEED = 42
 SERIES_KEYS = ["unit_num", "sensor"]
+CONDITION = "cast(round(op_1) as int)"
 
 
 def engine_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,6 +71,59 @@ def smooth_sensor_files(spark: SparkSession, text_paths, out_dir: str | None = N
             .select("source_file", "unit_num", "cycle", "sensor", "value", "smoothed"))
 
 
+def sensor_figures(rows: DataFrame) -> DataFrame:
+    """Mean and standard deviation of every sensor under each operating condition (the first setting, rounded)."""
+    return rows.groupBy(F.expr(CONDITION).alias("condition")).agg(
+        *[F.avg(c).alias(f"{c}_mean") for c in ENGINE_SENSORS], *[F.stddev_pop(c).alias(f"{c}_sd") for c in ENGINE_SENSORS])
+
+
+def wear_features(rows: DataFrame, figures: DataFrame, recent: int = 10) -> DataFrame:
+    """Each cycle with its sensors' normalised means over the last ``recent`` cycles and over all cycles so far.
+
+    Only this and earlier cycles of the same engine enter a row. A sensor that never varied, or a condition without
+    figures, counts as average.
+    """
+    normal = rows.withColumn("condition", F.expr(CONDITION)).join(figures, "condition", "left").select(
+        "source_file", "unit_num", "time_cycles",
+        *[F.coalesce(F.when(F.col(f"{c}_sd") > 1e-9, (F.col(c) - F.col(f"{c}_mean")) / F.col(f"{c}_sd")),
+                     F.lit(0.0)).alias(c) for c in ENGINE_SENSORS])
+    past = Window.partitionBy("unit_num").orderBy("time_cycles")
+    last, all_ = past.rowsBetween(1 - recent, 0), past.rowsBetween(Window.unboundedPreceding, 0)
+    return normal.select("source_file", "unit_num", "time_cycles", *[F.avg(c).over(last).alias(f"{c}_recent") for c in
+                                                                     ENGINE_SENSORS],
+                         *[F.avg(c).over(all_).alias(f"{c}_so_far") for c in ENGINE_SENSORS])
+
+
+def remaining_life_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cycles left before failure, predicted at every cycle of a fifth of the engines from the other engines.
+
+    The fitted forest, the sensor figures and the error per data set (beside that of
+    predicting the mean) are written.
+    """
+    work = run_dir(spark, "remaining_life_job")
+    rows = engine_rows(spark, base_dir)
+    lives = rows.groupBy("unit_num").agg(F.max("time_cycles").alias("last"))
+    roles = exact_holdout(lives, "unit_num", 0.2, SEED)
+    rows = rows.join(roles, "unit_num")
+    sensor_figures(rows.where("role = 'train'")).write.parquet(f"{work}/sensor_figures")
+    features = wear_features(rows, spark.read.parquet(f"{work}/sensor_figures")).join(roles, "unit_num")
+    features.withColumn("remaining_life", F.col("last") - F.col("time_cycles")).write.parquet(f"{work}/features")
+    table = VectorAssembler(inputCols=["time_cycles", *[f"{c}_{w}" for w in ("recent", "so_far") for c in ENGINE_SENSORS]],
+                            outputCol="features").transform(spark.read.parquet(f"{work}/features"))
+    train = table.where("role = 'train'")
+    model = RandomForestRegressor(labelCol="remaining_life", predictionCol="predicted_life", numTrees=40, maxDepth=8,
+                                  minInstancesPerNode=5, seed=SEED).fit(train)
+    model.write().save(f"{work}/model")
+    held_out = model.transform(table.where("role = 'test'")).select(
+        "unit_num", "source_file", F.col("time_cycles").alias("cycle"), "remaining_life", "predicted_life")
+    held_out.write.parquet(f"{work}/predicted")
+    held_out, mean = spark.read.parquet(f"{work}/predicted"), train.agg(F.avg("remaining_life")).first()[0]
+    held_out.groupBy("source_file").agg(*[
+        F.sqrt(F.avg(F.pow(F.col("remaining_life") - guess, 2))).alias(name)
+        for name, guess in (("error", F.col("predicted_life")), ("error_of_mean", F.lit(mean)))]).write.parquet(f"{work}/errors")
+    return held_out
+
+
 UNIT_LIFETIMES_SQL = """
 SELECT unit_num, min(source_file) AS source_file, count(DISTINCT time_cycles) AS n_cycles,
        max(time_cycles) AS last_cycle FROM engine_cycles GROUP BY unit_num

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.operators import images as im
+from cairn.operators.face_boxes import Network, find_boxes
+from cairn.operators.image_edits import Edit, basic_edits, edited, usable_images
 from cairn.operators.profile import class_balance as balance
 from cairn.operators.sampling import exact_holdout, sample_fraction as keep_fraction
 from cairn.operators.sampling import sample_per_class as draw_per_class
@@ -139,6 +141,22 @@ def image_preparation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/prepared")
 
 
+def image_edit_job(spark: SparkSession, base_dir: str, edits: dict[str, Edit] | None = None) -> DataFrame:
+    """Every usable image in seven basic edits (or the caller's), written as one image table; the others are listed."""
+    work = run_dir(spark, "image_edit_job")
+    usable, skipped = usable_images(_images(spark, base_dir))
+    edited(usable, edits or basic_edits()).write.parquet(f"{work}/edited")
+    skipped.write.parquet(f"{work}/skipped")
+    return spark.read.parquet(f"{work}/edited")
+
+
+def face_inference_job(spark: SparkSession, base_dir: str, load_network: Callable[[], Network]) -> DataFrame:
+    """Confident boxes of the caller's face network in every usable image; the other images are listed."""
+    usable, skipped = usable_images(_images(spark, base_dir))
+    skipped.write.parquet(f"{run_dir(spark, 'face_inference_job')}/skipped")
+    return find_boxes(usable, load_network)
+
+
 def augment_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four seeded random variants of every readable image."""
     return im.augment(_readable(spark, base_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cairn.operators.funnel import STAGES, funnel_counts, stage_flags
 from cairn.session import run_dir
@@ -36,6 +37,47 @@ def lead_funnel_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     return funnel_counts(read_table(spark, base_dir, "leads"), "CRM_REFERENCE_ID")
 
 
+# Stages after the inquiry, with the date that marks each.
+LATER_STAGES = {"created": "APPLICATION_CREATE_DATE", "submitted": "APPLICATION_SUBMIT_DATE",
+                "decided": "APPLICATION_DECISION_DATE", "enrolled": "ENROLLED_DATE"}
+
+
+def lead_cohorts(leads: DataFrame) -> DataFrame:
+    """Persons by the month of their first inquiry: how many reached each stage since, and median days to enrol."""
+    persons = leads.groupBy("CRM_REFERENCE_ID").agg(
+        F.min("DATE_INQ").alias("inquiry"), *[F.max(d).alias(s) for s, d in LATER_STAGES.items()],
+        F.collect_set("ENROLLED_DATE").alias("enrolments")).where("inquiry is not null")
+    enrolment = F.array_min(F.filter("enrolments", lambda d: d >= F.col("inquiry")))
+    reached = persons.select(F.trunc("inquiry", "month").alias("month"), F.datediff(enrolment, "inquiry").alias("days"),
+                             *[(F.col(s) >= F.col("inquiry")).alias(s) for s in LATER_STAGES])
+    return reached.groupBy("month").agg(
+        F.count("*").alias("persons"), *[F.count_if(s).alias(s) for s in LATER_STAGES],
+        (F.count_if("enrolled") / F.count("*")).alias("enrolled_share"), F.percentile("days", 0.5).alias("median_days"))
+
+
+def lead_cohort_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly inquiry cohorts; the number of persons left out for want of an inquiry date is written beside them."""
+    leads, work = read_table(spark, base_dir, "leads"), run_dir(spark, "lead_cohort_job")
+    inquiries = leads.groupBy("CRM_REFERENCE_ID").agg(F.min("DATE_INQ").alias("inquiry"))
+    inquiries.agg(F.count_if(F.col("inquiry").isNull()).alias("without_inquiry")).write.json(f"{work}/left_out")
+    lead_cohorts(leads).write.parquet(f"{work}/cohorts")
+    return spark.read.parquet(f"{work}/cohorts")
+
+
+LEAD_COHORT_JOB_SQL = """
+WITH i AS (SELECT CRM_REFERENCE_ID AS p, min(DATE_INQ) AS inq FROM leads GROUP BY 1 HAVING min(DATE_INQ) IS NOT NULL),
+r AS (SELECT p, inq, bool_or(coalesce(APPLICATION_CREATE_DATE >= inq, false)) AS created,
+             bool_or(coalesce(APPLICATION_SUBMIT_DATE >= inq, false)) AS submitted,
+             bool_or(coalesce(APPLICATION_DECISION_DATE >= inq, false)) AS decided,
+             min(ENROLLED_DATE) FILTER (WHERE ENROLLED_DATE >= inq) AS enrolment
+      FROM i JOIN leads ON CRM_REFERENCE_ID = p GROUP BY p, inq)
+SELECT date_trunc('month', inq)::DATE AS month, count(*) AS persons, count(*) FILTER (WHERE created) AS created,
+       count(*) FILTER (WHERE submitted) AS submitted, count(*) FILTER (WHERE decided) AS decided,
+       count(enrolment) AS enrolled, count(enrolment) / count(*) AS enrolled_share,
+       quantile_cont(enrolment - inq, 0.5) AS median_days
+FROM r GROUP BY 1
+"""
+
 LEAD_FUNNEL_JOB_SQL = """
 SELECT CRM_REFERENCE_ID, STARTED_CLASSES AS CLASS_STARTS, APPLICATION_CREATE_DATE, APPLICATION_SUBMIT_DATE,
        DATE_INQ, APPLICATION_DECISION_DATE, ENROLLED_DATE,
