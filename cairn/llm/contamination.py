@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.text_arrays import LETTERS_DIGITS, LOWER_ASCII, text_bytes, word_spans
+from cairn.llm.worker_memory import tidy
 
 # UTF-8 bytes to lower-case word bytes or a space.
 _PLAIN = np.where(LETTERS_DIGITS[LOWER_ASCII], LOWER_ASCII, 32).astype(np.uint8).tobytes()
@@ -76,7 +77,7 @@ def _scan(texts: DataFrame, items: list, window: int) -> DataFrame:
             hits = pa.array([h or None for h in hits], pa.list_(_HIT))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text"), hits], ["id", "text", "hits"])
 
-    return texts.mapInArrow(scanned, texts.select("id", "text").schema.add("hits", _hits_type(texts)))
+    return texts.mapInArrow(tidy(scanned), texts.select("id", "text").schema.add("hits", _hits_type(texts)))
 
 
 def _as_tuples(hits):
@@ -109,7 +110,7 @@ def _summaries(scanned: DataFrame) -> DataFrame:
                 ["id", "n_words", "n_hit", "items", "hits"])
 
     kind = scanned.schema["id"].dataType.simpleString()
-    return scanned.mapInArrow(summed, f"id {kind}, n_words long, n_hit long, items array<string>, hits {_HITS}")
+    return scanned.mapInArrow(tidy(summed), f"id {kind}, n_words long, n_hit long, items array<string>, hits {_HITS}")
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",

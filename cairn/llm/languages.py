@@ -26,8 +26,9 @@ _TERM = pa.schema([("term", pa.string()), ("lang", pa.string()), ("size", pa.int
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Lower-cased runs of letters."""
-    return _LETTERS.findall(text.lower()) if text else []
+    """Lower-cased runs of letters; number signs such as ½ and ² count only beside letters."""
+    runs = _LETTERS.findall(text.lower()) if text else []
+    return [r for r in runs if r.isalpha() or any(map(str.isalpha, r))]
 
 
 def letter_runs(word: str, size: int) -> list[str]:

@@ -25,6 +25,7 @@ from cairn.llm.components import components
 from cairn.llm.groups import Forest, gathered, in_blocks, pairs_in_groups, whole_groups
 from cairn.llm.shared_tables import written
 from cairn.llm.text_arrays import chunks, document_shingles, mix
+from cairn.llm.worker_memory import tidy
 
 HASHES = 128
 BITS = 4  # kept of each minimum
@@ -82,7 +83,7 @@ def _signatures(documents: DataFrame, words: int) -> DataFrame:
                  pa.array(bits, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                 ["id", "n_shingles", "digest", "bits", "bands"])
 
-    return documents.mapInArrow(signed, "id long, n_shingles long, digest binary, bits binary, bands array<long>")
+    return documents.mapInArrow(tidy(signed), "id long, n_shingles long, digest binary, bits binary, bands array<long>")
 
 
 def _alike(blocks: DataFrame, least_estimate: float) -> DataFrame:
@@ -101,7 +102,7 @@ def _alike(blocks: DataFrame, least_estimate: float) -> DataFrame:
             a, b = forest.edges()
             yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
-    return gathered(blocks).mapInArrow(compared, "a long, b long")
+    return gathered(blocks).mapInArrow(tidy(compared), "a long, b long")
 
 
 def overlaps(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
@@ -145,7 +146,7 @@ def _confirmed(blocks: DataFrame, percent: int) -> DataFrame:
             a, b = forest.edges()
             yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
-    return gathered(blocks).mapInArrow(compared, "a long, b long")
+    return gathered(blocks).mapInArrow(tidy(compared), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -174,7 +175,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
     members = texts.join(families.select("id"), "id", "left_semi")
-    sets = members.mapInArrow(shingled, "id long, shingles binary")
+    sets = members.mapInArrow(tidy(shingled), "id long, shingles binary")
     linked = components(_confirmed(in_blocks(families, block_rows).join(sets, "id"), percent))
     found = same.join(linked, same["first"] == linked["node"], "left").select(
         "digest", F.coalesce("component", "first").alias("component_id"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.shared_tables import written
 from cairn.llm.tokenizing import TextEncoder
+from cairn.llm.worker_memory import tidy
 
 RANKED_AT_ONCE = 50_000
 
@@ -86,7 +87,7 @@ def _pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     kind = documents.schema["id"].dataType.simpleString()
     return documents.mapInArrow(
-        encoded, f"id {kind}, piece int, start long, length long, ids_crc32 long, ids binary")
+        tidy(encoded), f"id {kind}, piece int, start long, length long, ids_crc32 long, ids binary")
 
 
 def _ranked(pieces: DataFrame, total: int) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cairn.llm.shared_tables import written
 from cairn.llm.text_arrays import (LOWER_ASCII, byte_table, chunks, mix, prefix_sums, span_hashes, text_bytes,
                                    word_spans)
+from cairn.llm.worker_memory import tidy
 
 CHUNK_BYTES = 2 << 20
 PIECE_ENDS = byte_table((10, 13), *[(ord(c),) * 2 for c in "!,.:;?"])
@@ -166,7 +167,7 @@ def collocations(documents: DataFrame, text_col: str = "text", group_col: str =
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(group_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                              F.col(text_col).alias("text"))
-    words = written(texts.mapInArrow(_count_words, "key long, lang string, word string, n long")
+    words = written(texts.mapInArrow(tidy(_count_words), "key long, lang string, word string, n long")
                     .groupBy("key", "lang", "word").agg(F.sum("n").alias("n")), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
     none = F.array().cast("array<long>")
@@ -176,9 +177,9 @@ def collocations(documents: DataFrame, text_col: str = "text", group_col: str =
     for length in range(2, longest + 1):
         rankings.append(_ranking(phrases, ranked))
         shared = spark.sparkContext.broadcast(list(rankings))
-        counted = (texts.mapInArrow(_count_pairs(shared), "a long, b long, n long").groupBy("a", "b")
+        counted = (texts.mapInArrow(tidy(_count_pairs(shared)), "a long, b long, n long").groupBy("a", "b")
                    .agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-                   .mapInArrow(_named(shared), "key long, left long, right long, n long"))
+                   .mapInArrow(tidy(_named(shared)), "key long, left long, right long, n long"))
         left = phrases.select(F.col("key").alias("left"), "lang", "phrase", F.array_append("heads", F.col("n")).alias("heads"))
         right = phrases.select(F.col("key").alias("right"), "word", F.array_prepend("tails", F.col("n")).alias("tails"))
         phrases = written(counted.join(left, "left").join(right, "right").select(

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from cairn.llm.sampling import bounded_sample
 from cairn.llm.text_arrays import LOWER_ASCII, NOT_SPACE, chunks, prefix_sums, span_hashes, word_spans
+from cairn.llm.worker_memory import tidy
 
 PASSAGE_BYTES = 1000
 TRAINING_PASSAGES = 200_000  # of all sampled documents together; a passage takes some 600 bytes on the driver
@@ -147,7 +148,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
                  pa.array([features[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())],
                 ["id", "label", "features"])
 
-    rows = texts.mapInArrow(described, "id string, label double, features binary").collect()
+    rows = texts.mapInArrow(tidy(described), "id string, label double, features binary").collect()
     if not rows:
         return None
     rows.sort(key=lambda r: r["id"])  # the same model however the rows arrive
@@ -180,4 +181,4 @@ def score_quality(documents: DataFrame, model: AttentionModel | None, id_col: st
 
     schema = T.StructType([*rows.schema.fields, T.StructField("score", T.DoubleType()),
                            T.StructField("predicted", T.IntegerType())])
-    return rows.mapInArrow(scored, schema)
+    return rows.mapInArrow(tidy(scored), schema)

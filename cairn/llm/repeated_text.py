@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.shared_tables import written
 from cairn.llm.text_arrays import chunks, mix, prefix_sums, span_hashes, text_bytes
+from cairn.llm.worker_memory import tidy
 
 GRAM = 48  # bytes under one fingerprint
 SORTED_BYTES = 1 << 20  # gathered for one suffix sort
@@ -174,7 +175,7 @@ def _sort_groups(pieces: DataFrame, length: int) -> DataFrame:
             yield ranges(group)
 
     return (pieces.repartition("gram").sortWithinPartitions("gram")
-            .mapInArrow(sorted_, "gram long, content long, `from` long, `to` long"))
+            .mapInArrow(tidy(sorted_), "gram long, content long, `from` long, `to` long"))
 
 
 def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
@@ -189,11 +190,11 @@ def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
                     [pa.array(np.full(len(starts), key)), pa.array(np.full(len(starts), content)), pa.array(starts),
                      pa.array(strings.astype(np.int64))], ["gram", "content", "from", "string"])
 
-    strings = pieces.mapInArrow(hashed, "gram long, content long, `from` long, string long")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
+    strings = pieces.mapInArrow(tidy(hashed), "gram long, content long, `from` long, string long")
+    again = strings.groupBy("gram", "string").agg(F.count("*").alias("n")).where("n > 1")
     # Neighbouring starts become one range.
     place = F.row_number().over(Window.partitionBy("gram", "content").orderBy("from"))
-    found = strings.join(again, "string").select("gram", "content", "from", (F.col("from") - place).alias("run"))
+    found = strings.join(again, ["gram", "string"]).select("gram", "content", "from", (F.col("from") - place).alias("run"))
     return found.groupBy("gram", "content", "run").agg(F.min("from").alias("from"), F.max("from").alias("to")).drop("run")
 
 
@@ -212,7 +213,7 @@ def repeated_ranges(documents: DataFrame, length: int, id_col: str = "doc_id", t
                  pa.array(gram.astype(np.int64)), pa.array(content.astype(np.int64))],
                 ["id", "first", "last", "gram", "content"])
 
-    found = written(texts.mapInArrow(cut, f"id {kind}, first long, last long, gram long, content long"), "stretches")
+    found = written(texts.mapInArrow(tidy(cut), f"id {kind}, first long, last long, gram long, content long"), "stretches")
     contents = found.groupBy("gram", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "first", "last")).alias("at"))
     shared = contents.groupBy("gram").agg(F.sum("copies").alias("all"), F.count("*").alias("kinds"),
@@ -233,7 +234,7 @@ def repeated_ranges(documents: DataFrame, length: int, id_col: str = "doc_id", t
                      pa.array([c["large"] for c in cuts])], ["gram", "content", "data", "large"])
 
     data = written(texts.join(wanted, "id").select("text", "cuts").mapInArrow(
-        copied, "gram long, content long, data binary, large boolean"), "edges")
+        tidy(copied), "gram long, content long, data binary, large boolean"), "edges")
     partly = _sort_groups(data.where("not large").drop("large"), length).union(
         _count_strings(data.where("large").drop("large"), length))
     whole = contents.where("copies > 1").select(
@@ -279,6 +280,6 @@ def without_repeats(documents: DataFrame, length: int = 400, id_col: str = "doc_
                 ["id", "n_bytes", "n_removed", "spans", "kept", "text"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(removed, f"id {kind}, n_bytes long, n_removed long, "
+    return texts.mapInArrow(tidy(removed), f"id {kind}, n_bytes long, n_removed long, "
                                      "spans array<struct<start: long, end: long>>, kept binary, text string"
                             ).withColumnRenamed("id", id_col)

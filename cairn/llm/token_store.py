@@ -14,14 +14,17 @@ All numbers are little-endian and unsigned; a block's checksum covers its ids as
 from __future__ import annotations
 
 import zlib
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.range_coder import IDS, decode_blocks, encode_blocks
 from cairn.llm.tokenizing import TextEncoder
+from cairn.llm.worker_memory import tidy
 from cairn.operators.ordering import running_totals
 
 MAGIC = b"CTS1"
@@ -65,18 +68,21 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
                  text_col: str = "text") -> None:
     """Encode every whole text, close it with ``end_id`` and write all ids by ascending document id.
 
-    Null and empty texts are one end id. An empty table writes an empty store.
+    Null and empty texts are one end id. Documents without an id come first, and repeated
+    rows are written as often as they occur. An empty table writes an empty store.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def segments(batches):
         encoder, end = TextEncoder(tokenizer_path), np.uint32(end_id).tobytes()
         ids, coded, size = [], [], 0
+        # Partitions hold ascending ranges of ids, so these numbers put all segments in order.
+        numbers = count(TaskContext.get().partitionId() << 32)
 
         def finished():
             return pa.RecordBatch.from_arrays(
-                [pa.array([ids[0]]), pa.array([size // 4]), pa.array([ids], pa.list_(pa.int64())),
-                 pa.array([pack_segment(coded)], pa.binary())], ["first_id", "n_ids", "ids", "segment"])
+                [pa.array([next(numbers)]), pa.array([size // 4]), pa.array([ids], pa.list_(pa.int64())),
+                 pa.array([pack_segment(coded)], pa.binary())], ["number", "n_ids", "ids", "segment"])
 
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
@@ -92,7 +98,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
             yield finished()
 
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(segments, "first_id long, n_ids long, ids array<long>, segment binary").write.parquet(path)
+    ordered.mapInArrow(tidy(segments), "number long, n_ids long, ids array<long>, segment binary").write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -101,8 +107,8 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     Every block's checksum is verified. ``with_ids`` off leaves the ids themselves out.
     """
     stored = spark.read.parquet(path)
-    before = running_totals(stored.select("first_id", "n_ids"), "first_id", ["n_ids"])
-    placed = stored.join(before.select("first_id", (F.col("cum_n_ids") - F.col("n_ids")).alias("before")), "first_id")
+    before = running_totals(stored.select("number", "n_ids"), "number", ["n_ids"])
+    placed = stored.join(before.select("number", (F.col("cum_n_ids") - F.col("n_ids")).alias("before")), "number")
 
     def documents(batches):
         for batch in batches:
@@ -118,4 +124,4 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
 
     names = ["id", "start", "n_tokens", "ids_crc32", *["ids"] * with_ids]
     kinds = "id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return placed.select("before", "ids", "segment").mapInArrow(documents, kinds)
+    return placed.select("before", "ids", "segment").mapInArrow(tidy(documents), kinds)

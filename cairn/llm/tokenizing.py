@@ -4,7 +4,8 @@ Where a vocabulary drops white space, no token reaches across it, so the ids of
 a text are those of its space-separated words in order. Each distinct word then
 goes through the library once per task instead of at every occurrence. A task makes
 its own encoder, so the words it remembers are freed with it and do not add up in
-Python workers that Spark keeps for later stages.
+Python workers that Spark keeps for later stages. Only the first words a worker
+meets, the common ones among them, stay for its next tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import lru_cache
 from itertools import chain, filterfalse
 
 KEPT_WORDS = 400_000
+COMMON_PARTS = 150_000
 LONG_WORD = 64
 _CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")  # str.split() cuts here, tokenizers do not
 
@@ -31,6 +33,12 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def common_parts(path: str) -> dict[str, bytes]:
+    """Ids of up to ``COMMON_PARTS`` words without their marks, shared by the tasks of a worker."""
+    return {}
+
+
 # Marks that may trail a word; cut off, they leave fewer distinct words to merge.
 TRAILING_MARKS = ".,;:!?|#$%&*)\"-"
 
@@ -58,6 +66,7 @@ class TextEncoder:
         self.lowers = alike[0] == alike[1]
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.common = common_parts(path)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -76,7 +85,7 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words; letters are merged once for all the marks that follow them."""
-        parts = self.parts
+        parts, common = self.parts, self.common
         for word in words:
             if len(word) > LONG_WORD or any(a in word for a in self.added):
                 self.words[word] = self._encode([word])[0]
@@ -85,10 +94,14 @@ class TextEncoder:
             if not letters.isalpha():
                 self.words[word] = self._merge(word)
                 continue
+            ids = b""
             for part in (letters, word[len(letters):]):
-                if part not in parts:
-                    parts[part] = self._merge(part) if part else b""
-            self.words[word] = parts[letters] + parts[word[len(letters):]]
+                found = common.get(part) or parts.get(part)
+                if found is None and part:
+                    found = self._merge(part)
+                    (common if len(common) < COMMON_PARTS else parts)[part] = found
+                ids += found or b""
+            self.words[word] = ids
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null is encoded like an empty text."""

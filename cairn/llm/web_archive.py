@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from datetime import datetime, timezone
 
 import pandas as pd
 import pyarrow as pa
@@ -40,15 +41,20 @@ def _zipped(records: pd.Series) -> pd.Series:
     return records.map(gzip_member)
 
 
-def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+                 created: datetime | None = None) -> DataFrame:
     """A gzipped WARC 1.1 resource record (``value``) per page, dealt into files; nulls become empty.
 
+    All records carry the same date in UTC, by default the time of the call.
+
     Within a file records stand in the order of ``record`` and ``rank``.
     """
     html = F.coalesce(html_col, F.lit(""))
+    date = created or datetime.now(timezone.utc)
     head = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"),
                     F.coalesce(F.col(id_col).cast("string"), F.lit("")),
-                    F.lit(">\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce(url_col, F.lit("")), r"\s", "%20"),
+                    F.lit(f">\r\nWARC-Date: {date:%Y-%m-%dT%H:%M:%SZ}\r\nWARC-Target-URI: "),
+                    F.regexp_replace(F.coalesce(url_col, F.lit("")), r"\s", "%20"),
                     F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(html).cast("string"),
                     F.lit(_END))
     files = -(-pages.count() // FILE_RECORDS) or 1
@@ -114,7 +120,9 @@ def damaged_records(spark: SparkSession, path: str, replica: str, index: DataFra
     """
     index = written(index.select("file", "at", "record", "start", "end"), "archive-index")
     longest = index.agg(F.max("at")).first()[0]
-    levels, nodes = 0, (longest or 0) + 2
+    if longest is None:
+        return index
+    levels, nodes = 0, longest + 2
     while nodes > 1:
         levels, nodes = levels + 1, -(-nodes // FAN)
     trees = [hash_tree(_leaves(spark, p, index), levels) for p in (path, replica)]

@@ -6,12 +6,13 @@ import gzip
 import os
 import re
 import zlib
+from datetime import datetime
 
 import numpy as np
 import pytest
 
 from cairn.llm.contamination import find_contamination
-from cairn.llm.languages import identify_languages, train_languages
+from cairn.llm.languages import identify_languages, letter_words, train_languages
 from cairn.llm.packing import pack_documents, plan_sequences
 from cairn.llm.quality import score_quality, train_quality
 from cairn.llm.range_coder import decode_blocks, encode_blocks
@@ -87,6 +88,15 @@ def test_token_store_round_trip(spark, documents, word_ids, nothing, tmp_path):
     assert read_tokens(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_token_store_keeps_null_ids_and_repeated_rows(spark, tmp_path):
+    path = vocabulary("word_bpe_49k.json")
+    rows = [(None, "no id"), (5, "five"), (5, "five"), (None, None), (2, "two words")]
+    write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "odd"), path)
+    found = sorted(read_tokens(spark, str(tmp_path / "odd")).collect(), key=lambda r: r.start)
+    assert [r.id for r in found] == [None, None, 2, 5, 5] and found[3].ids == found[4].ids
+    assert [r.start for r in found] == [sum(r.n_tokens for r in found[:k]) for k in range(5)]
+
+
 def test_segments_detect_damage():
     segment = pack_segment([np.arange(5000, dtype="<u4").tobytes(), b""])
     assert unpack_segment(segment) == [np.arange(5000, dtype="<u4").tobytes(), b""]
@@ -131,6 +141,10 @@ def test_contamination_equals_plain_search(spark, documents, texts, nothing):
     assert find_contamination(documents, benchmark.where("false")).where("n_hit > 0").count() == 0
 
 
+def test_number_signs_are_no_letters():
+    assert letter_words("½ ² Ⅷ 12 _") == [] and letter_words("Où x² Straße") == ["où", "x²", "straße"]
+
+
 def test_languages_on_held_out_texts(spark, nothing):
     endings = {"aa": "aga", "bb": "ost"}  # two made-up languages
     rows = [(k, " ".join(w + endings[lang] for w in sentence(k, 40).split()), lang)
@@ -192,6 +206,20 @@ def test_archive_audit_finds_damaged_records(spark, tmp_path):
     assert sorted(r.record for r in found) == [5, 77, 299]
 
 
+def test_empty_archive_has_no_damage(spark, tmp_path):
+    records = warc_records(spark.createDataFrame([], "page_id long, url string, html string"))
+    for name in ("one", "two"):
+        write_archive(records, str(tmp_path / name))
+    found = damaged_records(spark, str(tmp_path / "one"), str(tmp_path / "two"), archive_index(records))
+    assert found.columns == ["file", "at", "record", "start", "end"] and found.count() == 0
+
+
+def test_records_carry_a_date(spark):
+    pages = spark.createDataFrame([(1, "u", "h")], "page_id long, url string, html string")
+    value = warc_records(pages, created=datetime(2026, 3, 4, 5, 6, 7)).first().value
+    assert b"\r\nWARC-Date: 2026-03-04T05:06:07Z\r\n" in gzip.decompress(value)
+
+
 def test_records_of_any_size_end_with_a_zero_byte():
     for size in (0, 5, 1 << 24, (1 << 24) + 5):
         member = gzip_member(bytes(size))
