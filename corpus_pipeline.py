@@ -3,6 +3,7 @@
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps, with the
 columns of ``documents``; the last returns every document's tokens and where they are packed.
 ``docs`` is what the stage before kept, so every decision takes effect downstream.
+The first stage lowers the session's limit on Arrow batches, which bounds memory in all of them.
 
 An id names one document. Rows without an id are documents too, told apart by their text.
 """
@@ -19,6 +20,7 @@ from cairn.llm.quality import score_quality
 from cairn.llm.queries import WORD_TOKENIZER, quality_model, tokenizer_path
 from cairn.llm.repeated_text import without_repeats
 from cairn.llm.shared_tables import written
+from cairn.llm.worker_memory import small_batches
 from cairn.sources.tables import read_table
 
 #: Passages of some fifty words and more are at least this long.
@@ -33,6 +35,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    small_batches(spark)
     model = quality_model(spark, read_table(spark, data_dir, "documents").select("doc_id", "text"), data_dir)
     return score_quality(docs, model).where("predicted = 1").select(*docs.columns)
 
