@@ -8,15 +8,17 @@ enough its rows are ranked by a window function. Only per-range counts (a few
 thousand rows per target) reach the driver.
 
 Quantile p is the value at position p·(n - 1) of the ascending non-null
-values, interpolated linearly between neighbours.
+values, interpolated linearly between neighbours. Infinite values take their
+places at the ends.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +34,21 @@ def _null_safe_join_cond(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return cond
 
 
+def _finite(value: Column) -> Column:
+    """A quarter of the value, with infinite ones at the ends of the range, so that differences stay finite."""
+    top = sys.float_info.max
+    return F.greatest(F.least(value, F.lit(top)), F.lit(-top)) / 4
+
+
+def _between(low, high, share):
+    """The point ``share`` of the way from low to high; infinite ends win over any finite value."""
+    if share == 0 or low == high:
+        return low
+    if math.isinf(low) or math.isinf(high):
+        return low * (1 - share) + high * share
+    return low + share * (high - low)
+
+
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                     by: Sequence[str] = (), max_window_rows: int = 2_000_000,
                     fanout: int = 1024) -> DataFrame:
@@ -79,8 +96,9 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     open_targets = [t for t in targets if t["cnt"] > max_window_rows and t["a"] < t["b"]]
     while open_targets:
         rows = windowed(open_targets)
-        width = (F.col("b") - F.col("a")) / fanout
-        bucket = F.least(F.floor((F.col(_V) - F.col("a")) / width), F.lit(fanout - 1)).cast("int")
+        start = _finite(F.col("a"))
+        place = (_finite(F.col(_V)) - start) / (_finite(F.col("b")) - start)
+        bucket = F.least(F.floor(place * fanout), F.lit(fanout - 1)).cast("int")
         hist = (rows.withColumn("bucket", bucket).groupBy("tid", "bucket")
                 .agg(F.count(F.lit(1)).alias("c"), F.min(_V).alias("mn"), F.max(_V).alias("mx"))
                 .collect())
@@ -101,7 +119,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                 seen += h["c"]
             if lo_b is not hi_b:
                 # The two neighbouring ranks lie either side of a gap: its edges are their values.
-                value = lo_b["mx"] + t["frac"] * (hi_b["mn"] - lo_b["mx"])
+                value = _between(lo_b["mx"], hi_b["mn"], t["frac"])
                 t.update(a=value, b=value, cnt=0)
                 continue
             inside = [h for h in hs if lo_b["bucket"] <= h["bucket"] <= hi_b["bucket"]]
@@ -109,8 +127,8 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
         open_targets = [t for t in targets if t["cnt"] > max_window_rows and t["a"] < t["b"]]
 
     # Windows that collapsed to one value need no ranking.
-    settled = [t for t in targets if t["a"] == t["b"]]
-    ranking = [t for t in targets if t["a"] != t["b"]]
+    settled = [t for t in targets if t["a"] == t["b"] or t["cnt"] == 0]
+    ranking = [t for t in targets if t["a"] != t["b"] and t["cnt"] > 0]
     parts = []
     if settled:
         parts.append(frame(settled).select(*by, "prob", F.col("a").alias("value")))
@@ -121,8 +139,11 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
                   .groupBy("tid", *by, "prob", "frac")
                   .agg(F.max(F.when(F.col("pos") == F.col("lo"), F.col(_V))).alias("vlo"),
                        F.max(F.when(F.col("pos") == F.col("hi"), F.col(_V))).alias("vhi")))
-        parts.append(picked.select(*by, "prob", (F.col("vlo") + F.col("frac") * (F.col("vhi") - F.col("vlo")))
-                                   .alias("value")))
+        low, high, share = F.col("vlo"), F.col("vhi"), F.col("frac")
+        infinite = F.greatest(F.abs(low), F.abs(high)) == float("inf")
+        value = (F.when((share == 0) | (low == high), low).when(infinite, low * (1 - share) + high * share)
+                 .otherwise(low + share * (high - low)))
+        parts.append(picked.select(*by, "prob", value.alias("value")))
     if not parts:
         return spark.createDataFrame([], T.StructType([*[T.StructField(f.name, f.dataType, True) for f in key_fields],
                                                         T.StructField("prob", T.DoubleType()),

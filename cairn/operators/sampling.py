@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.draws import uniform
-from cairn.operators.ordering import ranked
+from cairn.operators.ordering import ROWS_PER_RANGE, ranked
 
 
 def sample_fraction(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
@@ -37,7 +37,7 @@ def exact_holdout(df: DataFrame, key: str, test_share: float, seed: int, role_co
     n = df.count() if n is None else n
     k = math.ceil(test_share * n - 1e-9)
     staged = df.withColumn("_u", uniform(seed, key))
-    out = ranked(staged, "_u", [key], rank_col="_r", uniform=True)
+    out = ranked(staged, "_u", [key], rank_col="_r", ranges=n // ROWS_PER_RANGE + 8, uniform=True)
     return out.withColumn(role_col, F.when(F.col("_r") < k, names[1]).otherwise(names[0])).drop("_u", "_r")
 
 

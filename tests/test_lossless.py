@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from cairn.operators.ordering import ranked
 from cairn.operators.quantiles import exact_quantiles
 from cairn.sources.files import read_csv, write_csv
+from cairn.sources.image_files import read_image_dir
 from cairn.sources.post_archive import read_post_lines
 
 
@@ -34,3 +37,34 @@ def test_quantiles_between_two_heavy_values(spark):
 
 def test_ranks_of_no_rows(spark):
     assert ranked(spark.range(5).where("id > 9").selectExpr("id", "cast(id as double) as x"), "x").count() == 0
+
+
+def test_quantiles_of_infinite_values(spark):
+    inf = float("inf")
+    for values in ([*range(200), inf], [-inf, -inf, *range(100), 1e300, inf, inf], [inf] * 30, [-inf, 1.0, 2.0, 3.0]):
+        table = spark.createDataFrame([(float(v),) for v in values], "x double")
+        ordered = sorted(map(float, values))
+        want = {}
+        for p in (0.0, 0.25, 0.5, 0.9, 1.0):
+            at = p * (len(values) - 1)
+            low, high = ordered[int(at)], ordered[min(int(at) + 1, len(values) - 1)]
+            want[p] = low if at == int(at) or low == high else (low + (at - int(at)) * (high - low)
+                                                                if abs(low) < inf else low)
+        for most in (20, 2_000_000):
+            got = {r.prob: r.value for r in exact_quantiles(table, "x", list(want), max_window_rows=most).collect()}
+            assert got == pytest.approx(want)
+
+
+def test_only_chosen_image_files_are_opened(spark, tmp_path):
+    """An unrelated file too large to be read lies among the images."""
+    (tmp_path / "c1").mkdir()
+    for name, size in (("a b%20#.raw", 12), ("short.raw", 5)):
+        (tmp_path / "c1" / name).write_bytes(bytes(range(size)))
+    with open(tmp_path / "c1" / "huge.bin", "wb") as file:
+        file.truncate(3 << 30)
+    manifest = spark.createDataFrame([(1, "c1", "a b%20#.raw", 2, 2, 3), (2, "c1", "short.raw", 2, 2, 3),
+                                      (3, None, "gone.raw", 2, 2, 3)],
+                                     "image_id long, classname string, img string, height int, width int, channels int")
+    rows = {r.image_id: r for r in read_image_dir(spark, str(tmp_path), manifest).collect()}
+    assert {k: (r.status, r.n_bytes, r.data) for k, r in rows.items()} == {
+        1: ("ok", 12, bytes(range(12))), 2: ("corrupt", 5, None), 3: ("missing", None, None)}
