@@ -2,17 +2,23 @@
 
 Lines are read with an explicit nested schema; malformed lines land in a
 corrupt-record column, are counted and quarantined. Posts are merged by id
-(latest fetch wins, ties to the larger like count), and each run writes a new
-archive version from the previous version plus the new lines, so a rerun adds
-no duplicates and never rewrites an older version.
+(latest fetch wins, ties to the larger like count). The archive is dealt into parts by
+post id. An upsert writes new versions of the parts that its lines touch and leaves
+the others as they are; the newest version of each part makes up the archive.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.sources.files import list_files
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CORRUPT = "_corrupt_record"
 
@@ -25,6 +31,9 @@ POST_JSON_SCHEMA = T.StructType([
 ])
 
 ARCHIVE_COLUMNS = ["folder", "post_id", "posted_at", "content", "username", "display_name", "like_count", "fetched_at"]
+ARCHIVE_SCHEMA = ("folder string, post_id long, posted_at timestamp, content string, username string, "
+                  "display_name string, like_count long, fetched_at timestamp")
+PARTS = 64  # of every archive
 
 
 def folder_name(query) -> F.Column:
@@ -40,20 +49,21 @@ def post_json(posts: DataFrame) -> DataFrame:
                         F.struct(F.col("username"), F.col("display_name").alias("displayname")).alias("user"))
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").partitionBy("folder").option("timestampFormat", TIMESTAMP_FORMAT) \
+def write_json_lines(df: DataFrame, path: str, by: Sequence[str] = ("folder",)) -> None:
+    df.write.mode("errorifexists").partitionBy(*by).option("timestampFormat", TIMESTAMP_FORMAT) \
         .option("ignoreNullFields", "false").json(path)
 
 
-def read_post_lines(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def read_post_lines(spark: SparkSession, paths: str | list[str], root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(good lines as archive rows, malformed lines with their folder).
 
     A line is malformed when it is no valid JSON or names no post id.
     """
     schema = T.StructType(POST_JSON_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType()),
                                                      T.StructField("folder", T.StringType())])
-    raw = (spark.read.schema(schema).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-           .option("timestampFormat", TIMESTAMP_FORMAT).json(root).cache())
+    reader = spark.read if root is None else spark.read.option("basePath", root)
+    raw = (reader.schema(schema).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+           .option("timestampFormat", TIMESTAMP_FORMAT).json(paths).cache())
     parsed = F.to_json(F.struct(*POST_JSON_SCHEMA.fieldNames()))
     bad = raw.where(F.col(CORRUPT).isNotNull() | F.col("id").isNull()).select(
         "folder", F.coalesce(F.col(CORRUPT), parsed).alias("line"))
@@ -71,21 +81,42 @@ def merge_posts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("post_id").agg(latest.alias("_r")).select("post_id", "_r.*").select(*ARCHIVE_COLUMNS)
 
 
-def archive_posts(spark: SparkSession, lines_root: str, out_dir: str, previous_dir: str | None = None) -> dict:
-    """Merge new lines into the archive; write the new version, the quarantine and counts.
+def newest_parts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folder of the newest version of every part; none for a new archive."""
+    try:
+        files = list_files(spark, root, "*.json")
+    except AnalysisException:
+        return {}
+    place = r"/run=(\d+)/part=(\d+)/"
+    runs = files.select(F.regexp_extract("path", place, 1).alias("run"), F.regexp_extract("path", place, 2).alias("part"))
+    return {int(r.part): f"{root}/run={r.run}/part={r.part}"
+            for r in runs.where("run <> ''").groupBy("part").agg(F.max("run").alias("run")).collect()}
+
+
+def read_archive(spark: SparkSession, root: str, parts: Sequence[int] | None = None) -> DataFrame:
+    """One row per archived post, from all parts or the given ones."""
+    newest = newest_parts(spark, root)
+    paths = [path for part, path in newest.items() if parts is None or part in parts]
+    if not paths:
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return read_post_lines(spark, paths, root)[0]
+
+
+def upsert_posts(spark: SparkSession, lines_root: str, root: str, quarantine_dir: str) -> dict:
+    """Merge new lines into the archive below ``root``; malformed lines go to ``quarantine_dir``.
 
-    Returns {'archive': path, 'quarantine': path, 'malformed': n}.
+    Returns the number of malformed lines and the parts written. Lines that are merged
+    again change no row. Two upserts of one archive must not run at the same time.
     """
     good, bad = read_post_lines(spark, lines_root)
-    merged = good
-    if previous_dir is not None:
-        prev, _ = read_post_lines(spark, previous_dir)
-        merged = prev.unionByName(good)
-    archive = f"{out_dir}/archive"
-    out = merge_posts(merged)
-    write_json_lines(_as_json(out), archive)
-    bad.write.mode("errorifexists").json(f"{out_dir}/quarantine")
-    return {"archive": archive, "quarantine": f"{out_dir}/quarantine", "malformed": bad.count()}
+    part = F.pmod(F.xxhash64("post_id"), F.lit(PARTS)).cast("int")
+    touched = sorted(r.part for r in good.select(part.alias("part")).distinct().collect())
+    if touched:
+        merged = merge_posts(read_archive(spark, root, touched).unionByName(good))
+        lines = _as_json(merged).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int"))
+        write_json_lines(lines.repartition("part"), f"{root}/run={time.time_ns():020d}", ["part", "folder"])
+    bad.write.mode("errorifexists").json(quarantine_dir)
+    return {"malformed": bad.count(), "parts": touched}
 
 
 def _as_json(rows: DataFrame) -> DataFrame:
