@@ -99,7 +99,8 @@ def _chunk_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         starts, ends = word_spans(flat, offsets, WORD_BYTES)
         languages = rows.column("lang").dictionary_encode()
         names, cuts = text_bytes(languages.dictionary)
-        salts = span_hashes(prefix_sums(names), cuts[:-1], cuts[1:])
+        # Mixed once more than words are: else "es" in English and "en" in Spanish would share a key.
+        salts = mix(span_hashes(prefix_sums(names), cuts[:-1], cuts[1:]))
         document = np.repeat(np.arange(rows.num_rows), np.diff(np.searchsorted(starts, offsets)))
         language = languages.indices.to_numpy()[document]
         keys = _key(mix(span_hashes(prefix_sums(flat), starts, ends) + salts[language]))

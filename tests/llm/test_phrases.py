@@ -41,7 +41,7 @@ def expected(rows, least, covered, top):
 
 def test_collocations_equal_counted_phrases(spark, monkeypatch):
     draw = random.Random(5)
-    words = ["Old", "old", "tea", "é", "the", "of", "New", "york", "\x1c", "x" * 50]
+    words = ["Old", "old", "tea", "é", "the", "of", "New", "york", "\x1c", "x" * 50, "en", "de", "und"]
     fixed = ["the new york tea", "New York", "of the old tea,", "old. tea"]
     rows = [("".join(draw.choice([*words, *fixed]) + draw.choice([" ", " ", "\t", "  ", ", ", "\n"]) for _ in range(60)),
              draw.choice(["en", "de", None])) for _ in range(60)]
