@@ -1,177 +1,175 @@
 """Adaptive range coder for token ids, run over thousands of independent blocks side by side.
 
-Three predictions are mixed for every id: the id that last followed the two ids
-before it, the id that last followed the one before it, and how often each range
-of 256 ids has occurred in the block. Their weights follow how well each has done so
-far. Every block starts from the same fresh state, so blocks are coded in lockstep
-(one array operation moves all of them by one id) and any of them can be read alone.
+Ids are given as symbols: places in the sorted list of ids that occur at all. Three
+predictions are mixed for every symbol: the one that last followed the two symbols
+before it, the one that last followed the symbol before it, and how often each symbol
+occurs in the whole segment. The weights of the three follow how often each was right
+so far, apart for how far the first two can be trusted. Every block starts from the
+same fresh state, so blocks are coded in lockstep (one array operation moves all of
+them by one symbol) and any of them can be read alone.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-IDS = 1 << 16
 _SLOTS = 512  # remembered contexts of a block, per order
-_TOTAL = 28  # bits of the shared probability scale
-_SCALE = 15  # bits of the order-0 scale
-_FLOOR = 1 << 23  # of the scale that always stays with order 0
-_TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 44)
+_PLAIN = 18  # bits of the scale of the symbols' overall shares
+_SCALE = 8 + _PLAIN  # bits of the shared scale: weights are 256ths
+_KEPT = 4  # 256ths that always stay with the overall shares
+_DIGIT = np.uint64(24)  # bits written at a time
+_LEFT = np.uint64(34)  # bits of the window below the next digit
+_LOW = np.uint64((1 << 34) - 1)
+_FULL = 1 << 24
 _REFRESH = 64
+MOST_SYMBOLS = 1 << _PLAIN
+
+# Right guesses of order 2, of order 1 alone, and neither, as assumed before anything is
+# known, by how often (0 to 3 times) each guess was right in a row.
+_ASSUMED = np.array([[[8 * (a + 0.1), 8 * (4 - a) * (b + 0.1) / 4, 8 * (4 - a) * (4 - b) / 4] for b in range(4)]
+                     for a in range(4)]).reshape(16, 3) / 4
+_TRUST = np.array([1, 2, 3, 3], np.int32)
 
 
 def _take(values: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return np.take(values, at, mode="clip")  # skips the bounds check of plain indexing
+    return values.take(at, mode="clip")  # skips the bounds check of plain indexing
+
+
+def overall_shares(counts: np.ndarray) -> np.ndarray:
+    """Shares of symbols on a scale of 2^18, at least 1 each, from how often each occurs."""
+    if len(counts) > MOST_SYMBOLS:
+        raise ValueError(f"a segment can hold {MOST_SYMBOLS} different ids, not {len(counts)}")
+    shares = 1 + counts * (MOST_SYMBOLS - len(counts)) // max(int(counts.sum()), 1)
+    shares[np.argmax(counts)] += MOST_SYMBOLS - shares.sum()
+    return shares
 
 
 class _Model:
     """Predictions and their weights for every block."""
 
-    def __init__(self, blocks: int):
+    def __init__(self, blocks: int, shares: np.ndarray):
         self.lane = np.arange(blocks) * _SLOTS
-        self.levels = np.arange(blocks) * 4
-        self.classes = np.arange(blocks) * 257
-        self.guess = [np.zeros(blocks * _SLOTS, np.int32) for _ in range(2)]
-        self.trust = [np.zeros(blocks * _SLOTS, np.int8) for _ in range(2)]
-        self.odds = [np.full(blocks * 4, 6000, np.int64) for _ in range(2)]
-        self.counts = np.ones((blocks, 256), np.int64)
-        self.flat = self.counts.ravel()
-        self.rows = np.arange(blocks) * 256
-        self.last = [np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)]
+        self.mixes = np.arange(blocks) * 16
+        self.guesses = [np.zeros(blocks * _SLOTS, np.int32) for _ in range(2)]
+        self.seen = np.tile(_ASSUMED, (blocks, 1))
+        self.log = np.zeros((_REFRESH, blocks), np.int64)
+        self.key, self.older = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
+        self.shares = shares.astype(np.int64)
+        self.starts = np.cumsum(self.shares) - self.shares
         self.steps = 0
-        self.refresh()
+        self.weigh()
 
-    def refresh(self) -> None:
-        """Turn the counts of id ranges into a cumulative scale."""
-        total = np.cumsum(self.counts, axis=1)
-        scale = np.zeros((len(total), 257), np.int64)
-        scale[:, 1:] = total * ((1 << _SCALE) - 256) // total[:, -1:] + np.arange(1, 257)
-        self.scale = scale.ravel()
+    def weigh(self) -> None:
+        """Turn what was right so far into the weights of the two guesses, in 256ths."""
+        both = self.seen[:, 0] + self.seen[:, 1]
+        room = (254 - _KEPT) / (both + self.seen[:, 2])
+        first = (self.seen[:, 0] * room).astype(np.int64) + 1
+        self.weights = first | (first + (self.seen[:, 1] * room).astype(np.int64) + 1) << 8
 
     def predict(self) -> None:
-        one, two = self.last
-        self.at = [self.lane + (one * 40503 + two * 30011 >> 4 & _SLOTS - 1), self.lane + (one * 40503 >> 5 & _SLOTS - 1)]
-        self.ids = [_take(g, a) for g, a in zip(self.guess, self.at)]
-        self.sure = [_take(t, a) for t, a in zip(self.trust, self.at)]
-        self.level = [self.levels + s for s in self.sure]
-        self.now = [_take(o, level) for o, level in zip(self.odds, self.level)]
-        second = self.now[0] * 31 << 7
-        first = ((1 << _TOTAL) - _FLOOR - second) * self.now[1] >> 16
-        self.second, self.both = second, second + first
-        self.rest = (1 << _TOTAL) - self.both
-
-    def ranges(self, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and step of single ids within a range of 256 ids, on the shared scale."""
-        at = self.classes + kind
-        low = self.rest * _take(self.scale, at) >> _SCALE
-        return self.both + low, (self.rest * _take(self.scale, at + 1) >> _SCALE) - low >> 8
-
-    def update(self, ids: np.ndarray, kind: np.ndarray, hits: list[np.ndarray]) -> None:
-        for order in (0, 1):
-            hit, level = hits[order], self.level[order]
-            odds = self.now[order]
-            moved = odds - (odds >> 5) + hit * 2047  # stays within 31 and 65,535
-            self.odds[order][level] = moved if order == 0 else np.where(hits[0], odds, moved)
-            self.guess[order][self.at[order]] = ids
-            self.trust[order][self.at[order]] = np.minimum(self.sure[order] + 1, 3) * hit
-        self.flat[self.rows + kind] += 8
-        self.last = [ids, self.last[0]]
+        """Guess the next symbol twice; ``two`` and ``one`` are the ends of their parts of the scale."""
+        self.at = [self.lane + (self.key + self.older >> 4 & _SLOTS - 1), self.lane + (self.key >> 5 & _SLOTS - 1)]
+        found = [_take(g, a) for g, a in zip(self.guesses, self.at)]
+        self.sure = [f & 3 for f in found]
+        self.symbols = [f >> 2 for f in found]
+        self.mix = self.mixes + (self.sure[0] << 2 | self.sure[1])
+        weights = _take(self.weights, self.mix)
+        self.two, self.one = weights & 255, weights >> 8
+
+    def part(self, symbols: np.ndarray, second: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of symbols on the shared scale."""
+        rest = 256 - self.one
+        start = (self.one << _PLAIN) + rest * _take(self.starts, symbols)
+        width = rest * _take(self.shares, symbols)
+        guessed = np.flatnonzero(second | first)
+        if len(guessed):
+            two, one, deep = self.two[guessed], self.one[guessed], second[guessed]
+            start[guessed] = np.where(deep, 0, two) << _PLAIN
+            width[guessed] = np.where(deep, two, one - two) << _PLAIN
+        return start.view(np.uint64), width.view(np.uint64)
+
+    def update(self, symbols: np.ndarray, second: np.ndarray, first: np.ndarray) -> None:
+        """Learn the symbols; ``first`` tells where order 1 was right and order 2 was not."""
+        np.subtract(self.mix * 3 + 2, second * np.int8(2) + first, out=self.log[self.steps % _REFRESH])
+        marked = symbols.astype(np.int32) << 2
+        self.guesses[0][self.at[0]] = marked + _take(_TRUST, self.sure[0]) * second
+        self.guesses[1][self.at[1]] = marked + _take(_TRUST, self.sure[1]) * (symbols == self.symbols[1])
+        self.older = self.key * 5
+        self.key = symbols * 40503
         self.steps += 1
-        if self.steps % _REFRESH == 0 or self.steps in (8, 16, 32):
-            self.refresh()
-
-
-def _settle(low: np.ndarray, width: np.ndarray, shift) -> None:
-    """Move on every block whose next 16 bits are final or whose width has run out, until none is.
-
-    A block that ran out of width is narrowed so that its next bits become final.
-    ``shift`` is called with the blocks about to move.
-    """
-    at = None
-    while True:
-        base, wide = (low, width) if at is None else (low[at], width[at])
-        moves = (base ^ (base + wide)) < _TOP
-        small = wide < _BOTTOM
-        narrow = np.flatnonzero(small > moves)
-        if len(narrow):
-            spots = narrow if at is None else at[narrow]
-            width[spots] = (~low[spots] + np.uint64(1)) & (_BOTTOM - np.uint64(1))
-        moving = np.flatnonzero(moves | small)
-        if not len(moving):
-            return
-        at = moving if at is None else at[moving]
-        shift(at)
-        low[at] <<= np.uint64(16)
-        width[at] <<= np.uint64(16)
-
-
-def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Code each row of an array of ids below 65,536 on its own."""
-    blocks, size = ids.shape
-    columns = np.ascontiguousarray(ids.astype(np.uint16).T)
-    model = _Model(blocks)
-    low, width = np.zeros(blocks, np.uint64), np.full(blocks, 2 ** 64 - 1, np.uint64)
-    out, filled = np.zeros((blocks, 2 * size + 64), np.uint16), np.zeros(blocks, np.int64)
-
-    def write(at: np.ndarray) -> None:
-        out[at, filled[at]] = low[at] >> np.uint64(48)
-        filled[at] += 1
-
-    for x in map(np.int64, columns):
-        if int(filled.max()) + 8 >= out.shape[1]:
-            out = np.concatenate([out, np.zeros_like(out)], axis=1)
+        if self.steps % _REFRESH == 0:
+            self.seen += np.bincount(self.log.ravel(), minlength=self.seen.size).reshape(self.seen.shape)
+            self.weigh()
+
+
+def encode_blocks(symbols: np.ndarray, shares: np.ndarray) -> list[bytes]:
+    """Code each row of an array of symbols on its own; ``shares`` come from ``overall_shares``."""
+    blocks, size = symbols.shape
+    model = _Model(blocks, shares)
+    low, width = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 58) - 1, np.uint64)
+    digits = np.zeros((blocks, size + 1), np.uint32)
+    flat, place = digits.ravel(), np.arange(blocks) * (size + 1)
+    for x in np.ascontiguousarray(symbols.T):
+        x = x.astype(np.int64)
         model.predict()
-        kind = x >> 8
-        second, first = x == model.ids[0], x == model.ids[1]
-        start, step = model.ranges(kind)
-        start += step * (x & 255)
-        start = np.where(second, 0, np.where(first, model.second, start))
-        step = np.where(second, model.second, np.where(first, model.both - model.second, step))
-        part = width >> np.uint64(_TOTAL)
-        low += part * start.view(np.uint64)
-        width = part * step.view(np.uint64)
-        _settle(low, width, write)
-        model.update(x, kind, [second, first])
-    tail = (low[:, None] >> np.array([48, 32, 16, 0], np.uint64)).astype(np.uint16)
-    return [row[:n].tobytes() + end.tobytes() for row, n, end in zip(out, filled, tail)]
-
-
-def decode_blocks(coded: list[bytes], size: int) -> np.ndarray:
-    """The ids of blocks of ``size`` ids, one row each."""
+        second = x == model.symbols[0]
+        first = (x == model.symbols[1]) > second
+        start, step = model.part(x, second, first)
+        width >>= np.uint64(_SCALE)
+        low += width * start
+        width *= step
+        full = np.flatnonzero(width <= _LOW)
+        base, at = low[full], place[full]
+        flat[at] = base >> _LEFT
+        place[full] = at + 1
+        low[full] = (base & _LOW) << _DIGIT
+        width[full] <<= _DIGIT
+        model.update(x, second, first)
+    flat[place] = (low + _LOW) >> _LEFT
+    while (over := digits >> 24).any():  # a digit that ran over adds one to the digit before it
+        digits &= _FULL - 1
+        digits[:, :-1] += over[:, 1:]
+    written = digits.astype("<u4", copy=False).view(np.uint8).reshape(blocks, size + 1, 4)[:, :, :3]
+    ends = place - np.arange(blocks) * (size + 1) + 1
+    return [row[:n].tobytes() for row, n in zip(written, ends.tolist())]
+
+
+def decode_blocks(coded: list[bytes], size: int, shares: np.ndarray) -> np.ndarray:
+    """The symbols of blocks of ``size`` symbols, one row each."""
     blocks = len(coded)
-    sizes = np.array([len(c) // 2 for c in coded])
-    words = np.frombuffer(b"".join(coded) + bytes(16), np.uint16).astype(np.uint64)
-    place = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-    model = _Model(blocks)
-    low, width = np.zeros(blocks, np.uint64), np.full(blocks, 2 ** 64 - 1, np.uint64)
-    code = np.zeros(blocks, np.uint64)
-    for k in range(4):
-        code = (code << np.uint64(16)) | words[place + k]
-    place += 4
-    columns = np.empty((size, blocks), np.uint16)
-
-    def read(at: np.ndarray) -> None:
-        code[at] = (code[at] << np.uint64(16)) | _take(words, place[at])
-        place[at] += 1
-
+    read = np.frombuffer(b"".join(c + bytes(12) for c in coded), np.uint8).reshape(-1, 3).astype(np.uint64)
+    digits = np.append(read[:, 0] | read[:, 1] << np.uint64(8) | read[:, 2] << np.uint64(16), np.uint64(0))
+    # The window holds two digits and ten bits of a third, so later digits are read ten bits on.
+    later = (digits[:-1] << np.uint64(10) | digits[1:] >> np.uint64(14)) & np.uint64(_FULL - 1)
+    lengths = np.array([len(c) // 3 + 4 for c in coded])
+    place = np.cumsum(lengths) - lengths
+    code = digits[place] << _LEFT | digits[place + 1] << np.uint64(10) | digits[place + 2] >> np.uint64(14)
+    ends = place + lengths - 2
+    place += 2
+    model = _Model(blocks, shares)
+    by_share = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
+    width = np.full(blocks, (1 << 58) - 1, np.uint64)
+    columns = np.empty((size, blocks), np.int32)
     for row in columns:
         model.predict()
-        part = width >> np.uint64(_TOTAL)
-        value = np.minimum((code - low) // part, np.uint64((1 << _TOTAL) - 1)).view(np.int64)
-        second = value < model.second
-        first = ~second & (value < model.both)
-        other = np.maximum(value - model.both, 0)
-        kind = np.zeros(blocks, np.int64)
-        for bit in (128, 64, 32, 16, 8, 4, 2, 1):
-            kind += bit * (model.rest * _take(model.scale, model.classes + (kind + bit)) >> _SCALE <= other)
-        start, step = model.ranges(kind)
-        within = np.minimum((value - start) // step, 255)
-        x = np.where(second, model.ids[0], np.where(first, model.ids[1], (kind << 8) + within))
-        start = np.where(second, 0, np.where(first, model.second, start + step * within))
-        step = np.where(second, model.second, np.where(first, model.both - model.second, step))
-        low += part * start.view(np.uint64)
-        width = part * step.view(np.uint64)
-        _settle(low, width, read)
+        width >>= np.uint64(_SCALE)
+        value = (code // width).view(np.int64)
+        weight = value >> _PLAIN
+        second = weight < model.two
+        first = (weight < model.one) > second
+        other = (value - (model.one << _PLAIN)) / (256 - model.one)
+        x = _take(by_share, other.astype(np.int64))
+        np.copyto(x, model.symbols[1], where=first)
+        np.copyto(x, model.symbols[0], where=second)
         row[:] = x
-        model.update(x, x >> 8, [second, x == model.ids[1]])
+        x = x.astype(np.int64)
+        start, step = model.part(x, second, first)
+        code -= width * start
+        width *= step
+        full = np.flatnonzero(width <= _LOW)
+        at = place[full]
+        code[full] = code[full] << _DIGIT | _take(later, at)
+        place[full] = np.minimum(at + 1, ends[full])
+        width[full] <<= _DIGIT
+        model.update(x, second, first)
     return columns.T

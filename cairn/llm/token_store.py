@@ -4,11 +4,12 @@ A file row is a segment: whole documents in ascending order, their ids cut into
 of 2,048 that are range-coded independently. A segment is one self-describing string of
 bytes, written and read through Spark, so it can lie in any store Spark reaches:
 
-    magic "CTS1" | documents, blocks, ids (64-bit) | ids of each document (64-bit)
-    | bytes of each block (32-bit) | CRC-32 of each block's ids (32-bit) | coded blocks
+    magic "CTS2" | documents, blocks, ids, different ids, bytes of their table (64-bit)
+    | ids of each document (64-bit) | bytes of each block (32-bit) | CRC-32 of each block's
+    ids (32-bit) | deflated table: the different ids, then their shares (32-bit) | coded blocks
 
 All numbers are little-endian and unsigned; a block's checksum covers its ids as
-32-bit numbers. Ids must be below 65,536.
+32-bit numbers. Ids must be below 2^20, and a segment holds at most 2^18 different ones.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.range_coder import IDS, decode_blocks, encode_blocks
+from cairn.llm.range_coder import decode_blocks, encode_blocks, overall_shares
 from cairn.llm.tokenizing import TextEncoder
 from cairn.llm.worker_memory import tidy
 from cairn.operators.ordering import running_totals
 
-MAGIC = b"CTS1"
+MAGIC = b"CTS2"
+IDS = 1 << 20
 BLOCK = 2048
 SEGMENT_IDS = 2048 * BLOCK
 
@@ -38,25 +40,31 @@ def pack_segment(documents: list[bytes]) -> bytes:
     if len(ids) and ids.max() >= IDS:
         raise ValueError(f"token ids must be below {IDS}")
     blocks = -(-len(ids) // BLOCK)
-    padded = np.zeros(blocks * BLOCK, np.uint16)
-    padded[:len(ids)] = ids
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    shares = overall_shares(counts[known]) if blocks else known
+    symbols = np.zeros(blocks * BLOCK, np.int32)
+    symbols[:len(ids)] = (np.cumsum(counts > 0, dtype=np.int32) - 1)[ids]
+    table = zlib.compress(np.concatenate([known, shares]).astype("<u4").tobytes())
     sums = [zlib.crc32(ids[k:k + BLOCK].tobytes()) for k in range(0, len(ids), BLOCK)]
-    coded = encode_blocks(padded.reshape(blocks, BLOCK)) if blocks else []
-    return b"".join([MAGIC, np.array([len(documents), blocks, len(ids)], "<u8").tobytes(),
+    coded = encode_blocks(symbols.reshape(blocks, BLOCK), shares) if blocks else []
+    return b"".join([MAGIC, np.array([len(documents), blocks, len(ids), len(known), len(table)], "<u8").tobytes(),
                      np.array([len(d) // 4 for d in documents], "<u8").tobytes(),
-                     np.array([len(c) for c in coded], "<u4").tobytes(), np.array(sums, "<u4").tobytes(), *coded])
+                     np.array([len(c) for c in coded], "<u4").tobytes(), np.array(sums, "<u4").tobytes(), table, *coded])
 
 
 def unpack_segment(data: bytes) -> list[bytes]:
     """The ids of every document of a segment; raises ValueError where a checksum fails."""
     if data[:4] != MAGIC:
         raise ValueError("not a token segment")
-    documents, blocks, total = np.frombuffer(data, "<u8", 3, 4).tolist()
-    lengths = np.frombuffer(data, "<u8", documents, 28)
-    sizes, sums = np.frombuffer(data, "<u4", 2 * blocks, 28 + 8 * documents).reshape(2, blocks)
-    ends = np.cumsum(sizes.astype(np.int64)) + 28 + 8 * documents + 8 * blocks
+    documents, blocks, total, different, table = np.frombuffer(data, "<u8", 5, 4).tolist()
+    lengths = np.frombuffer(data, "<u8", documents, 44)
+    sizes, sums = np.frombuffer(data, "<u4", 2 * blocks, 44 + 8 * documents).reshape(2, blocks)
+    start = 44 + 8 * documents + 8 * blocks
+    known, shares = np.frombuffer(zlib.decompress(data[start:start + table]), "<u4").reshape(2, different)
+    ends = np.cumsum(sizes.astype(np.int64)) + start + table
     coded = [data[end - size:end] for end, size in zip(ends.tolist(), sizes.tolist())]
-    ids = decode_blocks(coded, BLOCK).astype("<u4").tobytes()[:4 * total] if blocks else b""
+    ids = known[decode_blocks(coded, BLOCK, shares)].tobytes()[:4 * total] if blocks else b""
     for k, wanted in enumerate(sums.tolist()):
         if zlib.crc32(ids[4 * BLOCK * k:4 * BLOCK * (k + 1)]) != wanted:
             raise ValueError(f"block {k} does not match its checksum")

@@ -15,7 +15,7 @@ from cairn.llm.contamination import find_contamination
 from cairn.llm.languages import identify_languages, letter_words, train_languages
 from cairn.llm.packing import pack_documents, plan_sequences
 from cairn.llm.quality import score_quality, train_quality
-from cairn.llm.range_coder import decode_blocks, encode_blocks
+from cairn.llm.range_coder import decode_blocks, encode_blocks, overall_shares
 from cairn.llm.token_counts import count_tokens
 from cairn.llm.token_store import pack_segment, read_tokens, unpack_segment, write_tokens
 from cairn.llm.web_archive import archive_index, damaged_records, gzip_member, warc_records, write_archive
@@ -106,12 +106,27 @@ def test_segments_detect_damage():
         unpack_segment(bytes(broken))
 
 
-@pytest.mark.parametrize("top", [1, 3, 700, 65536])
+@pytest.mark.parametrize("top", [1, 3, 700, 65536, 1 << 18])
 def test_range_coder_round_trip(top):
-    ids = np.random.default_rng(top).integers(0, top, (9, 400))
-    coded = encode_blocks(ids)
-    assert (decode_blocks(coded, 400) == ids).all()
-    assert (decode_blocks(coded[4:5], 400) == ids[4:5]).all()  # blocks are independent
+    random = np.random.default_rng(top)
+    symbols = random.integers(0, top, (9, 400))
+    symbols[3] = top - 1  # always guessed right
+    symbols[4, ::2] = 0
+    shares = overall_shares(np.bincount(symbols.ravel(), minlength=top))
+    coded = encode_blocks(symbols, shares)
+    assert (decode_blocks(coded, 400, shares) == symbols).all()
+    assert (decode_blocks(coded[4:5], 400, shares) == symbols[4:5]).all()  # blocks are independent
+
+
+def test_segments_take_large_ids_and_use_how_often_each_occurs():
+    ids = np.minimum(np.random.default_rng(5).geometric(0.02, 60_000) * 997, (1 << 20) - 1).astype("<u4")
+    segment = pack_segment([ids.tobytes()])
+    assert unpack_segment(segment) == [ids.tobytes()]
+    share = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert 8 * len(segment) / len(ids) < 1.1 * -(share * np.log2(share)).sum()
+    with pytest.raises(ValueError, match="below"):
+        pack_segment([np.array([1 << 20], "<u4").tobytes()])
+    assert unpack_segment(pack_segment([])) == []
 
 
 def test_contamination_equals_plain_search(spark, documents, texts, nothing):
