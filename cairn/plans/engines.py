@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators import profile
@@ -124,6 +124,69 @@ def remaining_life_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return held_out
 
 
+def _varies(column: str) -> Column:
+    """Whether a group holds different values; rounding can leave equal values a variance just above 0."""
+    return F.min(column) < F.max(column)
+
+
+def normal_readings(rows: DataFrame) -> DataFrame:
+    """Every reading beside what its operating condition makes usual, one row per engine, cycle and sensor.
+
+    A condition is the three settings rounded to whole numbers; a cycle that lacks one has no condition and is left
+    out. ``expected`` is the sensor's mean in that data set and condition, ``normalised`` the distance from it in
+    standard deviations (0 where the reading never varies), ``life_share`` the part of the engine's life that is over.
+    """
+    settings = [f"{c}_condition" for c in ENGINE_SETTINGS]
+    placed = rows.dropna(subset=ENGINE_SETTINGS).select(
+        "source_file", "unit_num", "time_cycles", *ENGINE_SENSORS,
+        *[F.round(c).cast("long").alias(s) for c, s in zip(ENGINE_SETTINGS, settings)])
+    usual = placed.groupBy("source_file", *settings).agg(
+        *[F.when(_varies(c), F.avg(c)).otherwise(F.min(c)).alias(f"{c}_mean") for c in ENGINE_SENSORS],
+        *[F.when(_varies(c), F.stddev_pop(c)).otherwise(0.0).alias(f"{c}_sd") for c in ENGINE_SENSORS])
+    lives = rows.groupBy("unit_num").agg(F.max("time_cycles").alias("last"))
+    readings = F.explode(F.array(*[F.struct(
+        F.lit(c).alias("sensor"), F.col(c).alias("value"), F.col(f"{c}_mean").alias("expected"),
+        F.when(F.col(f"{c}_sd") == 0, 0.0).otherwise(F.try_divide(F.col(c) - F.col(f"{c}_mean"), f"{c}_sd"))
+        .alias("normalised")) for c in ENGINE_SENSORS])).alias("r")
+    return placed.join(usual, ["source_file", *settings]).join(lives, "unit_num").select(
+        "source_file", "unit_num", F.col("time_cycles").alias("cycle"), F.concat_ws("/", *settings).alias("condition"),
+        (F.col("time_cycles") / F.col("last")).alias("life_share"), readings).select("*", "r.*").drop("r")
+
+
+def engine_condition_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each sensor follows the operating condition, and how far wear once the condition is taken out.
+
+    The normalised readings are written, and the figures are taken from what was written.
+    """
+    out = f"{run_dir(spark, 'engine_condition_job')}/readings"
+    normal_readings(engine_rows(spark, base_dir)).write.parquet(out)
+    wear = F.try_divide(F.covar_pop("normalised", "life_share"), F.stddev_pop("normalised") * F.stddev_pop("life_share"))
+    return spark.read.parquet(out).groupBy("source_file", "sensor").agg(
+        F.count_distinct("condition").cast("int").alias("n_conditions"),
+        F.when(_varies("value"), F.when(_varies("expected"), F.var_pop("expected") / F.var_pop("value")).otherwise(0.0))
+        .alias("setting_share"),
+        F.when(_varies("normalised") & _varies("life_share"), wear).alias("wear_correlation"))
+
+
+_CONDITION_READINGS = " UNION ALL ".join(
+    f"SELECT source_file, unit_num, time_cycles, condition, '{c}' AS sensor, {c} AS x FROM e" for c in ENGINE_SENSORS)
+
+ENGINE_CONDITION_JOB_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (unit_num, time_cycles) *, [round(op_1) + 0, round(op_2) + 0, round(op_3) + 0] AS condition
+           FROM engine_cycles),
+l AS ({_CONDITION_READINGS}),
+f AS (SELECT source_file, condition, sensor, avg(x) AS m, CASE WHEN min(x) < max(x) THEN stddev_pop(x) ELSE 0 END AS sd
+      FROM l GROUP BY ALL),
+t AS (SELECT unit_num, max(time_cycles) AS last FROM e GROUP BY 1),
+z AS (SELECT source_file, sensor, condition, x, m, CASE WHEN sd = 0 THEN 0 ELSE (x - m) / sd END AS z, time_cycles / last AS age
+      FROM l JOIN f USING (source_file, condition, sensor) JOIN t USING (unit_num))
+SELECT source_file, sensor, count(DISTINCT condition)::INTEGER AS n_conditions,
+       CASE WHEN min(x) = max(x) THEN NULL WHEN count(DISTINCT condition) = 1 THEN 0 ELSE var_pop(m) / var_pop(x) END AS setting_share,
+       CASE WHEN min(z) < max(z) AND min(age) < max(age) THEN covar_pop(z, age) / (stddev_pop(z) * stddev_pop(age)) END
+       AS wear_correlation
+FROM z GROUP BY 1, 2
+"""
+
 UNIT_LIFETIMES_SQL = """
 SELECT unit_num, min(source_file) AS source_file, count(DISTINCT time_cycles) AS n_cycles,
        max(time_cycles) AS last_cycle FROM engine_cycles GROUP BY unit_num

@@ -57,6 +57,41 @@ def swing_folds_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return folds
 
 
+# Places of the frames that bound the two halves of a swing, in the ten annotated frames.
+ADDRESS, TOP, IMPACT = 1, 4, 6
+
+
+def swing_tempos(swings: DataFrame) -> DataFrame:
+    """Player, club and tempo (backswing time over downswing time) of swings with ten strictly increasing frames."""
+    flat = flatten_annotations(swings)
+    rising = F.forall(F.sequence(F.lit(1), F.lit(9)), lambda k: F.get("events", k) > F.get("events", k - 1))
+    frame = {k: F.get("events", F.lit(k)) for k in (ADDRESS, TOP, IMPACT)}
+    return flat.where((F.size("events") == 10) & rising).select(
+        F.regexp_replace("player", r"(?U)^\s+|\s+$", "").alias("player"), "club",
+        F.try_divide(frame[TOP] - frame[ADDRESS], frame[IMPACT] - frame[TOP]).alias("tempo"))
+
+
+def swing_tempo_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median tempo and its quartile distance for every player and club; a missing name is a group of its own.
+
+    Tempos are ratios of short frame counts, so even a very large group holds few different ones to keep count of.
+    """
+    quartiles = F.percentile("tempo", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    found = swing_tempos(read_table(spark, base_dir, "swings")).groupBy("player", "club").agg(
+        F.count("*").alias("n_swings"), quartiles.alias("q"))
+    return found.select("player", "club", "n_swings", F.get("q", F.lit(1)).alias("median_tempo"),
+                        (F.get("q", F.lit(2)) - F.get("q", F.lit(0))).alias("tempo_spread"))
+
+
+SWING_TEMPO_JOB_SQL = """
+WITH s AS (SELECT trim(player[1], chr(9) || chr(10) || chr(13) || ' ') AS player, club[1] AS club, events[1] AS e FROM swings),
+t AS (SELECT player, club, (e[5] - e[2]) / (e[7] - e[5]) AS tempo FROM s
+      WHERE len(e) = 10 AND list_bool_and([e[k] > e[k - 1] FOR k IN range(2, 11)]))
+SELECT player, club, count(*) AS n_swings, quantile_cont(tempo, 0.5) AS median_tempo,
+       quantile_cont(tempo, 0.75) - quantile_cont(tempo, 0.25) AS tempo_spread
+FROM t GROUP BY player, club
+"""
+
 DISTINCT_VALUES_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS field, count(DISTINCT {c}[1]) + max(CASE WHEN {c}[1] IS NULL THEN 1 ELSE 0 END) AS n_distinct "
     f"FROM swings" for c in DESCRIPTIVE)

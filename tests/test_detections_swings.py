@@ -16,6 +16,7 @@ CASES = [
     (D.pose_keypoint_job, D.POSE_KEYPOINT_JOB_SQL, ["image_id", "part"]),
     (D.pose_limbs, D.POSE_LIMBS_SQL, ["image_id", "limb"]),
     (S.distinct_values, S.DISTINCT_VALUES_SQL, ["field"]),
+    (S.swing_tempo_job, S.SWING_TEMPO_JOB_SQL, ["player", "club"]),
     (S.swing_folds_job, S.SWING_FOLDS_JOB_SQL, ["fold", "id"]),
     (I.class_balance, I.CLASS_BALANCE_SQL, ["classname"]),
     (I.image_dimensions, I.IMAGE_DIMENSIONS_SQL, ["rank"]),

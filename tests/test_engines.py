@@ -16,6 +16,7 @@ from tests.conftest import assert_matches_sql, data_root
 CASES = [
     (E.unit_lifetimes, E.UNIT_LIFETIMES_SQL, ["unit_num"]),
     (E.lifetime_histogram, E.LIFETIME_HISTOGRAM_SQL, ["bin"]),
+    (E.engine_condition_job, E.ENGINE_CONDITION_JOB_SQL, ["source_file", "sensor"]),
     (E.box_smooth, E.BOX_SMOOTH_SQL, ["unit_num", "cycle", "sensor"]),
 ]
 
