@@ -179,16 +179,20 @@ SEED = 42
 RFF_FEATURES = 100
 
 
-def _standardise_on(train: DataFrame, df: DataFrame, columns) -> tuple[DataFrame, list[str]]:
-    """Centre and scale by the population deviation of ``train`` (a fit on training rows only)."""
+def fit_scaling(spark: SparkSession, train: DataFrame, columns) -> DataFrame:
+    """Mean and population deviation of each column on the training rows: (column, mean, deviation)."""
     r = train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
                   *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
     for i, c in enumerate(columns):
         if not r[f"s{i}"]:
             raise ValueError(f"column {c} is constant on the training rows")
-    names = [f"z_{c}" for c in columns]
-    return df.select("*", *[((F.col(c) - r[f"m{i}"]) / r[f"s{i}"]).alias(n)
-                            for i, (c, n) in enumerate(zip(columns, names))]), names
+    return spark.createDataFrame([(c, r[f"m{i}"], r[f"s{i}"]) for i, c in enumerate(columns)],
+                                 "column string, mean double, deviation double")
+
+
+def apply_scaling(df: DataFrame, scaling: DataFrame) -> DataFrame:
+    """Add ``z_<column>``, centred and scaled, for every column of a fitted scaling."""
+    return df.select("*", *[((F.col(c) - m) / s).alias(f"z_{c}") for c, m, s in scaling.collect()])
 
 
 def random_fourier_features(columns, gamma: float, n_features: int = RFF_FEATURES, seed: int = SEED):
@@ -206,14 +210,18 @@ def random_fourier_features(columns, gamma: float, n_features: int = RFF_FEATURE
     return out
 
 
-def radial_svm(train: DataFrame, test: DataFrame, features, label: str = "label", c: float = 1.0):
-    """One-vs-rest linear SVMs on random Fourier features of a radial kernel with γ = 1 / (d · variance).
+def kernel_width(train: DataFrame, features) -> float:
+    """γ = 1 / (d · variance) of a radial kernel over the given columns."""
+    var = train.select(F.explode(F.array(*[F.col(f) for f in features])).alias("v")).agg(F.var_pop("v")).first()[0]
+    return 1.0 / (len(features) * var)
+
+
+def radial_svm(train: DataFrame, test: DataFrame, features, gamma: float, label: str = "label", c: float = 1.0):
+    """One-vs-rest linear SVMs on random Fourier features of a radial kernel of width ``gamma``.
 
-    Returns the scored train and test frames (``prediction`` as class index).
+    Returns the model and the scored test frame (``prediction`` as class index).
     """
     from pyspark.ml.classification import LinearSVC, OneVsRest
-    var = train.select(F.explode(F.array(*[F.col(f) for f in features])).alias("v")).agg(F.var_pop("v")).first()[0]
-    gamma = 1.0 / (len(features) * var)
     rff = random_fourier_features(features, gamma)
     n = train.count()
 
@@ -235,14 +243,18 @@ def svm_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     from cairn.operators.sampling import exact_holdout
     rows = exact_holdout(classed_wines(spark, base_dir), "wine_id", 0.25, SEED).withColumn("label", _class_index())
     train = rows.where(F.col("role") == "train")
-    scaled, names = _standardise_on(train, rows, WINE_MEASUREMENTS)
-    scaled = scaled.cache()
-    _, out = radial_svm(scaled.where(F.col("role") == "train"), scaled, names)
+    scaled = apply_scaling(rows, fit_scaling(spark, train, WINE_MEASUREMENTS)).cache()
+    fitted, names = scaled.where(F.col("role") == "train"), [f"z_{c}" for c in WINE_MEASUREMENTS]
+    _, out = radial_svm(fitted, scaled, names, kernel_width(fitted, names))
     return out.select("wine_id", "role", (F.col("prediction").cast("int") + 1).cast("string").alias("predicted"))
 
 
 def wine_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bucket, standardise, project on 8 components (fitted on training rows), fit four classifiers, report."""
+    """Bucket, standardise, project on 8 components (fitted on training rows), fit four classifiers, report.
+
+    The confusion matrices are written, and below ``models`` all that new wines need to be scored: the scaling, the
+    projection, the four models, and the kernel width and seed of the SVM's random features.
+    """
     from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
     from pyspark.ml.functions import vector_to_array
 
@@ -253,8 +265,9 @@ def wine_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     work = run_dir(spark, "wine_quality_job")
     rows = exact_holdout(classed_wines(spark, base_dir), "wine_id", 0.25, SEED).withColumn("label", _class_index())
     train = rows.where(F.col("role") == "train")
-    scaled, names = _standardise_on(train, rows, WINE_MEASUREMENTS)
-    vectors = VectorAssembler(inputCols=names, outputCol="z").transform(scaled)
+    fit_scaling(spark, train, WINE_MEASUREMENTS).write.parquet(f"{work}/models/scaling")
+    scaled = apply_scaling(rows, spark.read.parquet(f"{work}/models/scaling"))
+    vectors = VectorAssembler(inputCols=[f"z_{c}" for c in WINE_MEASUREMENTS], outputCol="z").transform(scaled)
     pca = PCA(k=8, inputCol="z", outputCol="features").fit(vectors.where(F.col("role") == "train"))
     pca.write().save(f"{work}/models/pca")
     projected = pca.transform(vectors).withColumn("pc", vector_to_array("features"))
@@ -271,9 +284,15 @@ def wine_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     predictions["forest"] = rf.transform(te)
     pc_names = [f"pc{i}" for i in range(8)]
     nb = gaussian_nb_fit(tr, "label", pc_names)
+    spark.createDataFrame([(c, float(p), m.tolist(), v.tolist()) for c, p, m, v in zip(*nb)],
+                          "label double, log_prior double, means array<double>, variances array<double>").write.parquet(
+        f"{work}/models/naive_bayes")
     predictions["naive_bayes"] = te.withColumn("prediction", gaussian_nb_predict(pc_names, nb).cast("double"))
-    svm, predictions["svm"] = radial_svm(tr, te, pc_names)
+    gamma = kernel_width(tr, pc_names)
+    svm, predictions["svm"] = radial_svm(tr, te, pc_names, gamma)
     svm.write().save(f"{work}/models/svm")
+    spark.createDataFrame([(gamma, RFF_FEATURES, SEED)], "gamma double, n_features int, seed int").write.parquet(
+        f"{work}/models/svm_features")
     frames = [p.select(F.lit(m).alias("model"), F.col("label").cast("int").alias("label"),
                        F.col("prediction").cast("int").alias("prediction")) for m, p in predictions.items()]
     scored = frames[0]

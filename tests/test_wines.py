@@ -1,10 +1,19 @@
 """Wine profiles, collinearity and components: DuckDB and numpy checks."""
 
+import glob
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import OneVsRestModel
+from pyspark.ml.feature import PCAModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
+from cairn.operators.moments import gaussian_nb_predict
+from cairn.operators.sampling import exact_holdout
 from cairn.plans import wines as W
+from cairn.session import checkpoint_root
 from cairn.sources.tables import WINE_MEASUREMENTS
 from tests.conftest import assert_matches_sql
 
@@ -53,3 +62,28 @@ def test_pca_variance_matches_numpy(spark, sf_dir):
     assert sum(r.reaches_90 for r in rows) == 1
     first = next(r for r in rows if r.reaches_90)
     assert first.cumulative >= 0.9 and all(r.cumulative < 0.9 for r in rows if r.component < first.component)
+
+
+def test_wine_models_reach_their_accuracy_and_score_again_from_disk(spark, sf_dir):
+    got = {r.model: r for r in W.wine_quality_job(spark, sf_dir).collect()}
+    rows = exact_holdout(W.classed_wines(spark, sf_dir), "wine_id", 0.25, W.SEED).where("role = 'test'")
+    share = rows.groupBy("quality_class").count().agg(F.max("count")).first()[0] / rows.count()
+    for model, margin in (("logistic", 0.02), ("forest", 0.02), ("naive_bayes", -0.02), ("svm", -0.02)):
+        assert got[model].accuracy >= share + margin, model
+    root = checkpoint_root(spark).removeprefix("file:")
+    saved = max(glob.glob(f"{root}/cairn-runs/wine_quality_job/*/models"))
+    scaled = W.apply_scaling(rows, spark.read.parquet(f"{saved}/scaling"))
+    vectors = VectorAssembler(inputCols=[f"z_{c}" for c in WINE_MEASUREMENTS], outputCol="z").transform(scaled)
+    names = [f"pc{i}" for i in range(8)]
+    data = PCAModel.load(f"{saved}/pca").transform(vectors).withColumn("pc", vector_to_array("features")).select(
+        "quality_class", *[F.get("pc", F.lit(i)).alias(n) for i, n in enumerate(names)])
+    kept = spark.read.parquet(f"{saved}/naive_bayes").orderBy("label").collect()
+    bayes = [r.label for r in kept], *[np.array([r[c] for r in kept]) for c in ("log_prior", "means", "variances")]
+    width = spark.read.parquet(f"{saved}/svm_features").first()
+    features = W.random_fourier_features(names, width.gamma, width.n_features, width.seed)
+    expanded = VectorAssembler(inputCols=[f"rff{k}" for k in range(width.n_features)], outputCol="features").transform(
+        data.select("*", *features))
+    again = OneVsRestModel.load(f"{saved}/svm").transform(expanded)
+    right = [F.avg((c + 1 == F.col("quality_class").cast("double")).cast("double"))
+             for c in (gaussian_nb_predict(names, bayes).cast("double"), F.col("prediction"))]
+    assert list(again.agg(*right).first()) == pytest.approx([got["naive_bayes"].accuracy, got["svm"].accuracy])
