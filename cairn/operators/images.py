@@ -9,6 +9,8 @@ counts, joins to names) is ordinary Spark aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 
 from cairn.functions.draws import uniform
 
+IMAGES_AT_ONCE = 64
 GREY_WEIGHTS = (0.299, 0.587, 0.114)
 SOBEL_X = np.array([[-1, 0, 1], [-2, 0, 2], [-1, 0, 1]], dtype=float)
 
@@ -37,7 +40,7 @@ def rgb(data: bytes, h: int, w: int, c: int) -> np.ndarray:
 
 def readable(data, h, w, c) -> bool:
     """True when the bytes are present and match height·width·channels."""
-    return data is not None and h is not None and w is not None and c is not None and len(data) == int(h) * int(w) * int(c)
+    return data is not None and not pd.isna([h, w, c]).any() and len(data) == int(h) * int(w) * int(c)
 
 
 def grey(px: np.ndarray) -> np.ndarray:
@@ -213,7 +216,26 @@ pixel_profile = _apply(profile_of, PROFILE_TYPE)
 colour_features = _apply(lambda px, c: colour_of(px), COLOUR_TYPE)
 edge_features = _apply(lambda px, c: edges_of(px), EDGE_TYPE)
 pooled_features = _apply(lambda px, c: pooled_of(px), T.ArrayType(T.DoubleType()))
-prepared_pixels = _apply(lambda px, c: prepared_of(px), T.BinaryType())
+
+
+def _few_at_once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same images, few at a time: results can be far larger than the images they are made from."""
+    for batch in batches:
+        for start in range(0, len(batch), IMAGES_AT_ONCE):
+            yield batch.iloc[start:start + IMAGES_AT_ONCE]
+
+
+def prepared(images: DataFrame, size: int = 224) -> DataFrame:
+    """Every image resized to size × size, flipped and in three channels (see ``prepared_of``)."""
+    def run(batches):
+        for b in _few_at_once(batches):
+            data = [prepared_of(rgb(d, int(h), int(w), int(c)), size) if readable(d, h, w, c) else None
+                    for d, h, w, c in zip(b["data"], b["height"], b["width"], b["channels"])]
+            yield pd.DataFrame({"image_id": b["image_id"].to_numpy(), "height": size, "width": size, "channels": 3,
+                                "data": pd.Series(data, dtype=object)})
+
+    return images.select("image_id", "data", "height", "width", "channels").mapInPandas(
+        run, "image_id long, height int, width int, channels int, data binary")
 
 
 def _exploding(df: DataFrame, kernel, out_schema: T.StructType, keep=("image_id",)) -> DataFrame:

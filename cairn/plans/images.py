@@ -21,6 +21,7 @@ from cairn.operators.sampling import sample_per_class as draw_per_class
 from cairn.operators.udf import apply_rows as apply_row_fn
 from cairn.plans.common import codebook_map, readable_images
 from cairn.session import run_dir
+from cairn.sources.image_files import write_images
 from cairn.sources.tables import read_table
 
 SEED = 42
@@ -125,9 +126,7 @@ def prepare_images(images: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(prepared 224 × 224 RGB images, skipped images with their reason)."""
     st = im.status(F.col("data"), F.col("height"), F.col("width"), F.col("channels"))
     staged = images.withColumn("status", st)
-    prepared = (staged.where(F.col("status") == "ok")
-                .select("image_id", F.lit(224).alias("height"), F.lit(224).alias("width"), F.lit(3).alias("channels"),
-                        im.prepared_pixels().alias("data")))
+    prepared = im.prepared(staged.where(F.col("status") == "ok"))
     skipped = staged.where(F.col("status") != "ok").select("image_id", F.col("status").alias("reason"))
     return prepared, skipped
 
@@ -136,7 +135,7 @@ def image_preparation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three channels, nearest resize to 224 × 224 and a left-right flip, written as an image table."""
     work = run_dir(spark, "image_preparation_job")
     prepared, skipped = prepare_images(_images(spark, base_dir))
-    prepared.write.parquet(f"{work}/prepared")
+    write_images(prepared, f"{work}/prepared")
     skipped.write.parquet(f"{work}/skipped")
     return spark.read.parquet(f"{work}/prepared")
 
@@ -145,7 +144,7 @@ def image_edit_job(spark: SparkSession, base_dir: str, edits: dict[str, Edit] |
     """Every usable image in seven basic edits (or the caller's), written as one image table; the others are listed."""
     work = run_dir(spark, "image_edit_job")
     usable, skipped = usable_images(_images(spark, base_dir))
-    edited(usable, edits or basic_edits()).write.parquet(f"{work}/edited")
+    write_images(edited(usable, edits or basic_edits()), f"{work}/edited")
     skipped.write.parquet(f"{work}/skipped")
     return spark.read.parquet(f"{work}/edited")
 

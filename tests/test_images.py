@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cairn.operators import images as im
@@ -144,6 +145,17 @@ def test_prepared_and_blurred_pixels(spark, frame):
                     assert out[y, x, ch] == round(s / 169)
 
 
+def test_prepared_images_are_written_in_small_groups(spark, tmp_path):
+    grey = spark.range(300).selectExpr("id as image_id", "1 as height", "1 as width", "1 as channels",
+                                       "cast('a' as binary) as data")
+    grey.coalesce(1).write.parquet(str(tmp_path / "images.parquet"))
+    job = I.image_preparation_job(spark, str(tmp_path))
+    assert job.count() == 300
+    for path in job.inputFiles():
+        file = pq.ParquetFile(path.removeprefix("file://")).metadata
+        assert max(file.row_group(i).num_rows for i in range(file.num_row_groups)) <= im.IMAGES_AT_ONCE
+
+
 def test_corners_are_separated_peaks(spark, frame):
     readable = frame.where("data is not null and length(data) = height * width * channels")
     rows = im.corner_table(readable).collect()
