@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -156,6 +157,11 @@ def test_prepared_images_are_written_in_small_groups(spark, tmp_path):
         assert max(file.row_group(i).num_rows for i in range(file.num_row_groups)) <= im.IMAGES_AT_ONCE
 
 
+def test_images_are_taken_few_at_once():
+    whole = pd.DataFrame({"image_id": range(150)})
+    assert [len(b) for b in im._few_at_once(iter([whole]))] == [64, 64, 22]
+
+
 def test_corners_are_separated_peaks(spark, frame):
     readable = frame.where("data is not null and length(data) = height * width * channels")
     rows = im.corner_table(readable).collect()
