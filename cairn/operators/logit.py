@@ -1,13 +1,13 @@
 """Logistic regression by distributed Newton steps (IRLS), many models at once.
 
 Each step is one pass over the rows: every row adds its weighted outer product
-w·x·xᵀ, its gradient (y - p)·x and its log-likelihood to the sums of its model,
-aggregated as vectors with ``Summarizer`` grouped by model id. Only k × k
+w·x·xᵀ, its gradient (y - p)·x and its log-likelihood to the sums of its models,
+first within its task and then with ``Summarizer`` by model. Only k × k
 matrices per model reach the driver, where the Newton update is solved.
 
-A model id column lets one pass fit many models, such as the k training sets
-of a cross-validation (each row is replicated into the models it trains) or
-several feature subsets (a mask per model zeroes the dropped features).
+One pass fits many models, such as the k training sets of a cross-validation
+(each model leaves out one fold; rows are not copied) or several feature subsets
+(a mask per model zeroes the dropped features).
 
 The penalised form minimises ½·λ·‖w‖² + Σ log-loss with an unpenalised
 intercept (λ = 1 / C); ``penalty=0`` is the maximum-likelihood fit.
@@ -16,18 +16,20 @@ intercept (λ = 1 / C); ``penalty=0`` is the maximum-likelihood fit.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cairn.functions.names import col
 
+ROWS_AT_ONCE = 2048
+
 
 class FitError(ValueError):
     """The design is singular or the classes are separated, so no finite optimum exists."""
@@ -67,21 +69,34 @@ def _pairs(k: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(k) for j in range(i, k)]
 
 
+def _newton_sums(x: np.ndarray, y: np.ndarray, used: np.ndarray, coef: np.ndarray) -> np.ndarray:
+    """Per model (a column of ``used`` and ``coef``): sums of w·xᵢ·xⱼ for i ≤ j, (y - p)·x, log-likelihood and rows."""
+    eta = x @ coef
+    p = 1 / (1 + np.exp(-eta))
+    first, second = np.triu_indices(x.shape[1])
+    signed = np.where(y[:, None] > 0.5, -eta, eta)
+    return np.column_stack([(used * p * (1 - p)).T @ (x[:, first] * x[:, second]), (used * (y[:, None] - p)).T @ x,
+                            -(used * np.logaddexp(0, signed)).sum(axis=0), used.sum(axis=0)])
+
+
 def fit_logit_models(rows: DataFrame, features: Sequence[str], label: str, model_col: str | None = None,
                      penalty: float = 0.0, masks: dict | None = None, max_iter: int = 50, tol: float = 1e-10,
-                     max_coef: float = 30.0) -> dict:
+                     max_coef: float = 30.0, left_out: dict | None = None, start: np.ndarray | None = None) -> dict:
     """Fit one logistic model per value of ``model_col`` (or one model); returns {model_id: LogitFit}.
 
-    ``masks`` maps a model id to the 0/1 list of features it uses (dropped
-    features keep coefficient 0). ``rows`` should be cached by the caller when it
+    ``left_out`` maps model ids to a value of ``model_col``, such as a fold: each model
+    then learns from all rows but those. ``masks`` maps a model id to the 0/1 list of
+    features it uses (dropped features keep coefficient 0). ``start`` holds coefficients
+    to begin with. ``rows`` should be cached by the caller when it
     is expensive, since every Newton step reads it once.
     """
     k = len(features) + 1
     pairs = _pairs(k)
     gid = F.col(model_col) if model_col else F.lit(0)
-    staged = rows.select(gid.alias("_m"), design_array(features).alias("_x"), col(label).cast("double").alias("_y"))
-    ids = sorted(r["_m"] for r in staged.select("_m").distinct().collect())
-    coef = {m: np.zeros(k) for m in ids}
+    staged = rows.select(gid.alias("_m"), col(label).cast("double").alias("_y"),
+                         *[col(f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
+    ids = sorted(left_out or (r["_m"] for r in staged.select("_m").distinct().collect()))
+    coef = {m: np.zeros(k) if start is None else np.array(start, float) for m in ids}
     mask = {m: np.array([1.0] + list(masks[m]) if masks else [1.0] * k) for m in ids}
     pen = np.diag([0.0] + [penalty] * (k - 1))
     done: dict = {}
@@ -90,19 +105,24 @@ def fit_logit_models(rows: DataFrame, features: Sequence[str], label: str, model
         active = [m for m in ids if m not in done]
         if not active:
             break
-        spark = rows.sparkSession
-        betas = spark.createDataFrame([(m, [float(v) for v in coef[m] * mask[m]]) for m in active],
-                                      T.StructType([staged.schema["_m"], T.StructField("_b", T.ArrayType(T.DoubleType()))]))
-        sub = staged.join(F.broadcast(betas), "_m")
-        eta = F.aggregate(F.zip_with(F.col("_b"), F.col("_x"), lambda b, x: b * x), F.lit(0.0), lambda a, v: a + v)
-        with_p = sub.withColumn("_eta", eta).withColumn("_p", probability(F.col("_eta")))
-        p, y, x = F.col("_p"), F.col("_y"), F.col("_x")
-        w = p * (F.lit(1.0) - p)
-        ll = F.when(y > 0.5, -F.log1p(F.exp(-F.col("_eta")))).otherwise(-F.log1p(F.exp(F.col("_eta"))))
-        parts = [w * F.get(x, i) * F.get(x, j) for i, j in pairs] + [(y - p) * F.get(x, i) for i in range(k)] + [ll, F.lit(1.0)]
-        vec = array_to_vector(F.array(*parts))
-        sums = (with_p.select("_m", vec.alias("_v")).groupBy("_m").agg(Summarizer.sum(F.col("_v")).alias("_s"))
-                .select("_m", vector_to_array("_s").alias("_s")).collect())
+        betas = np.column_stack([coef[m] * mask[m] for m in active])
+        groups = np.array([left_out[m] if left_out else m for m in active])
+
+        def add_up(batches: Iterator[pd.DataFrame], betas=betas, groups=groups) -> Iterator[pd.DataFrame]:
+            total = 0.0
+            for batch in batches:
+                for begin in range(0, len(batch), ROWS_AT_ONCE):
+                    part = batch.iloc[begin:begin + ROWS_AT_ONCE]
+                    same = part["_m"].to_numpy()[:, None] == groups
+                    x = np.column_stack([np.ones(len(part)), part.iloc[:, 2:].to_numpy(float)])
+                    total = total + _newton_sums(x, part["_y"].to_numpy(float), ~same if left_out else same, betas)
+            if np.ndim(total):
+                yield pd.DataFrame({"_i": np.arange(len(groups)), "_v": list(total)})
+
+        sums = [{"_m": active[r["_i"]], "_s": r["_s"]} for r in
+                staged.mapInPandas(add_up, "_i int, _v array<double>").groupBy("_i")
+                .agg(Summarizer.sum(array_to_vector("_v")).alias("_s")).select("_i", vector_to_array("_s").alias("_s"))
+                .collect()]
         for r in sums:
             m, s = r["_m"], np.array(r["_s"])
             xwx = np.zeros((k, k))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cairn.operators.features import PASSENGER_DESIGN
-from cairn.operators.logit import FitError, fit_logit
+from cairn.operators.logit import FitError, fit_logit, fit_logit_models
 from cairn.plans import passengers as P
 from cairn.plans import survival as S
 from tests.conftest import duck
@@ -107,6 +107,15 @@ def test_separated_classes_are_an_error(spark):
         fit_logit(df, ["x"], "y")
 
 
+def test_models_that_leave_out_a_fold(spark):
+    rows = [(float(i % 7), float(i % 5), int((i * 37 % 11) > 4 + i % 3), i % 3) for i in range(400)]
+    df = spark.createDataFrame(rows, "a double, b double, y int, fold int")
+    fits = fit_logit_models(df, ["a", "b"], "y", model_col="fold", penalty=1.0, left_out={10: 0, 11: 1, 12: 2})
+    for m, fit in fits.items():
+        alone = fit_logit(df.where(df.fold != m - 10), ["a", "b"], "y", penalty=1.0)
+        assert fit.n == alone.n and fit.coef == pytest.approx(alone.coef, abs=1e-9)
+
+
 def test_planted_signal_forest_and_boosting(spark, sf_dir):
     rows = S.forest_fit(spark, sf_dir).collect()
     test = [r for r in rows if r.role == "test"]
