@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -195,19 +197,25 @@ def apply_scaling(df: DataFrame, scaling: DataFrame) -> DataFrame:
     return df.select("*", *[((F.col(c) - m) / s).alias(f"z_{c}") for c, m, s in scaling.collect()])
 
 
-def random_fourier_features(columns, gamma: float, n_features: int = RFF_FEATURES, seed: int = SEED):
-    """Columns cos(w·x + b)·√(2/D) approximating the radial kernel exp(-γ‖x - y‖²) (Rahimi and Recht, 2007)."""
+def fourier_array(columns, gamma: float, n_features: int = RFF_FEATURES, seed: int = SEED) -> Column:
+    """Array of cos(w·x + b)·√(2/D), which approximates the radial kernel exp(-γ‖x - y‖²) (Rahimi and Recht, 2007)."""
     rng = np.random.default_rng(seed)
     w = rng.normal(scale=np.sqrt(2 * gamma), size=(n_features, len(columns)))
     b = rng.uniform(0, 2 * np.pi, size=n_features)
     scale = float(np.sqrt(2.0 / n_features))
-    out = []
-    for k in range(n_features):
-        dot = F.lit(float(b[k]))
-        for j, c in enumerate(columns):
-            dot = dot + F.lit(float(w[k, j])) * F.col(c)
-        out.append((F.cos(dot) * scale).alias(f"rff{k}"))
-    return out
+
+    @F.pandas_udf("array<double>")
+    def project(*values: pd.Series) -> pd.Series:
+        x = np.column_stack([v.to_numpy(float) for v in values])
+        return pd.Series(list(np.cos(x @ w.T + b) * scale))
+
+    return project(*[F.col(c).cast("double") for c in columns])
+
+
+def random_fourier_features(columns, gamma: float, n_features: int = RFF_FEATURES, seed: int = SEED):
+    """The values of ``fourier_array`` as columns ``rff0``, ``rff1`` and so on."""
+    values = fourier_array(columns, gamma, n_features, seed)
+    return [F.get(values, k).alias(f"rff{k}") for k in range(n_features)]
 
 
 def kernel_width(train: DataFrame, features) -> float:
@@ -222,15 +230,14 @@ def radial_svm(train: DataFrame, test: DataFrame, features, gamma: float, label:
     Returns the model and the scored test frame (``prediction`` as class index).
     """
     from pyspark.ml.classification import LinearSVC, OneVsRest
-    rff = random_fourier_features(features, gamma)
-    n = train.count()
-
     def expand(df):
-        return VectorAssembler(inputCols=[f"rff{k}" for k in range(len(rff))], outputCol="features").transform(
-            df.drop("features").select("*", *rff))
+        return df.drop("features").withColumn("features", array_to_vector(fourier_array(features, gamma)))
 
-    svc = LinearSVC(labelCol=label, regParam=1.0 / (c * n), maxIter=40, tol=1e-4, standardization=False)
-    model = OneVsRest(classifier=svc, labelCol=label, parallelism=3).fit(expand(train))
+    # Only what the solver reads is kept, in memory: it passes over the rows about a hundred times.
+    fitted = expand(train).select(label, "features").cache()
+    svc = LinearSVC(labelCol=label, regParam=1.0 / (c * fitted.count()), maxIter=40, tol=1e-4, standardization=False)
+    model = OneVsRest(classifier=svc, labelCol=label, parallelism=3).fit(fitted)
+    fitted.unpersist()
     return model, model.transform(expand(test))
 
 

@@ -87,3 +87,11 @@ def test_wine_models_reach_their_accuracy_and_score_again_from_disk(spark, sf_di
     right = [F.avg((c + 1 == F.col("quality_class").cast("double")).cast("double"))
              for c in (gaussian_nb_predict(names, bayes).cast("double"), F.col("prediction"))]
     assert list(again.agg(*right).first()) == pytest.approx([got["naive_bayes"].accuracy, got["svm"].accuracy])
+
+
+def test_fourier_array_follows_the_radial_kernel(spark):
+    points = spark.createDataFrame([(0.0, 0.0), (0.5, -0.5), (1.0, 2.0)], "a double, b double")
+    found = np.array([r[0] for r in points.select(W.fourier_array(["a", "b"], 0.5, n_features=20_000)).collect()])
+    x = np.array([(r.a, r.b) for r in points.collect()])
+    kernel = np.exp(-0.5 * ((x[:, None] - x[None]) ** 2).sum(axis=2))
+    assert found @ found.T == pytest.approx(kernel, abs=0.05)
