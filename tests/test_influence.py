@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cairn.operators.influence import influence
 from cairn.plans import posts as P
 
 
@@ -34,3 +35,13 @@ def test_influence_solves_its_equations(spark, odd_dir):
         for account, score in want.items():
             assert mine.score[account] == pytest.approx(score, rel=1e-7)
             assert mine.n_referrers[account] == sum(t == account for _, t in links)
+
+
+def test_passes_leave_out_accounts_that_refer_to_none(spark, tmp_path):
+    links = spark.createDataFrame([("n", "a", "b"), ("n", "b", "a"), ("n", "a", "c"), ("n", "b", "d")],
+                                  "network string, source string, target string")
+    nodes = spark.createDataFrame([("n", x) for x in "abcde"], "network string, node string")
+    got = {r.node: r.score for r in influence(spark, nodes, links, str(tmp_path)).collect()}
+    want = solved(list("abcde"), [("a", "b"), ("b", "a"), ("a", "c"), ("b", "d")])
+    assert got == pytest.approx(want, rel=1e-7)
+    assert {r.target for r in spark.read.parquet(f"{tmp_path}/inner_links").collect()} == {"a", "b"}
