@@ -56,21 +56,13 @@ def savgol_smooth(long: DataFrame, series_keys: Sequence[str], order_col: str, w
     hat = savgol_hat(window, degree)
     hat_lit = F.array(*[F.array(*[F.lit(float(w)) for w in row]) for row in hat])
     ordered = Window.partitionBy(*series_keys).orderBy(order_col)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    whole_desc = (Window.partitionBy(*series_keys).orderBy(F.col(order_col).desc())
-                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    reach = window - 1  # so far on both sides, every point near an end sees the whole first or last window
     readings = F.collect_list(F.struct(F.col(value_col).alias("value")))  # in structs, as a bare null would be left out
-    staged = (long
-              .withColumn("_win", readings.over(ordered.rowsBetween(-half, half))["value"])
-              .withColumn("_pos", F.row_number().over(ordered) - 1)
-              .withColumn("_n", F.count(F.lit(1)).over(whole)))
-    staged = (staged
-              .withColumn("_head", F.nth_value("_win", half + 1).over(whole))
-              .withColumn("_tail", F.nth_value("_win", half + 1).over(whole_desc)))
-    pos, n = F.col("_pos"), F.col("_n")
-    values = (F.when(pos < half, F.col("_head")).when(pos > n - half - 1, F.col("_tail"))
-              .otherwise(F.col("_win")))
-    row = (F.when(pos < half, pos).when(pos > n - half - 1, pos - (n - window))
-           .otherwise(F.lit(half)))
-    smoothed = F.when(n >= window, _dot(values, F.element_at(hat_lit, (row + 1).cast("int"))))
-    return staged.withColumn(out_col, smoothed).drop("_win", "_pos", "_n", "_head", "_tail")
+    near = readings.over(ordered.rowsBetween(-reach, reach))["value"]
+    staged = long.withColumn("_near", near).withColumn("_before", F.least(F.row_number().over(ordered) - 1, F.lit(reach)))
+    before, after = F.col("_before"), F.size("_near") - 1 - F.col("_before")
+    first = F.when(before < half, 1).when(after < half, F.size("_near") - reach).otherwise(before - half + 1)
+    row = F.when(before < half, before).when(after < half, reach - after).otherwise(F.lit(half))
+    smoothed = F.when(F.size("_near") >= window, _dot(F.slice("_near", first, F.lit(window)),
+                                                      F.element_at(hat_lit, (row + 1).cast("int"))))
+    return staged.withColumn(out_col, smoothed).drop("_near", "_before")

@@ -96,3 +96,10 @@ def test_sensor_text_round_trip(spark, sf_dir, tmp_path):
     want = rows.where(F.col("source_file").isin("train_FD001.txt", "train_FD002.txt")).drop("nan1", "nan2")
     assert back.select(want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(back.select(want.columns)).count() == 0
+
+
+def test_savgol_sorts_each_series_once(spark):
+    """A second sort would carry the readings around every point, fifty times the table."""
+    df = spark.createDataFrame([(1, c, float(c)) for c in range(9)], "unit_num int, cycle int, value double")
+    plan = savgol_smooth(df, ["unit_num"], "cycle", window=5, degree=2)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") == 1
