@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cairn.operators.boosting import count_cells
-from cairn.operators.forests import fit_forest, forest_score, importances
+from cairn.operators.boosting import Cells, count_cells
+from cairn.operators.forests import fit_forest, forest_score, grow_tree, importances
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +39,14 @@ def test_scores_are_the_mean_of_the_leaves_reached(data):
 def test_wider_bins_keep_every_row(data):
     cells = count_cells(data, ["a", "b", "c"], "y", F.lit(0), most=300, widen=True)
     assert len(cells.rows) <= 300 and cells.rows.sum() == 3000
+
+
+def test_a_node_counts_rows_only_for_the_features_it_tries(monkeypatch):
+    draw = np.random.default_rng(3)
+    bins = draw.integers(0, 2, (500, 16))
+    cells = Cells([str(f) for f in range(16)], [np.array([0.5])] * 16, bins, np.zeros(500, int), np.ones(500),
+                  bins[:, 0].astype(float))
+    counted, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *rest: counted.append(len(x)) or count(x, *rest))
+    grow_tree(cells, 1, np.random.default_rng(1))
+    assert sum(counted) <= 500 * 2 * (4 + 1 + 1)  # four features, the root's total and that of its children
