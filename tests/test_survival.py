@@ -1,6 +1,7 @@
 """Survival models: distributed Newton fits against numpy, diagnostics, folds and planted signal."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -175,3 +176,8 @@ def test_survival_job_reports_every_model(spark, sf_dir):
     for r in rows.values():
         assert r.n_train + r.n_holdout == len(labels) and r.n_holdout == math.ceil(0.2 * len(labels))
         assert r.accuracy >= share + (0.06 if r.model == "boosted" else 0.08) and r.auc >= 0.72
+
+
+def test_cross_validation_keeps_its_scores_for_the_metrics(spark, sf_dir):
+    plan = S.cross_validate(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"InMemoryRelation \[[^\]]*score", plan)
