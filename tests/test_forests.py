@@ -41,6 +41,16 @@ def test_wider_bins_keep_every_row(data):
     assert len(cells.rows) <= 300 and cells.rows.sum() == 3000
 
 
+def test_wider_bins_are_joined_from_one_count_of_the_rows(data, monkeypatch):
+    direct = count_cells(data, ["a", "b", "c"], "y", F.lit(0), bins=4)
+    looks, quantiles = [], F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda *a: looks.append(a) or quantiles(*a))
+    joined = count_cells(data, ["a", "b", "c"], "y", F.lit(0), most=len(direct.rows), widen=True)
+    assert len(looks) == 3  # one for each feature
+    for name in ("bins", "rows", "positives"):
+        assert np.array_equal(getattr(joined, name), getattr(direct, name))
+
+
 def test_a_node_counts_rows_only_for_the_features_it_tries(monkeypatch):
     draw = np.random.default_rng(3)
     bins = draw.integers(0, 2, (500, 16))
