@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import re
+import weakref
 import zlib
 from datetime import datetime
 
@@ -18,6 +19,7 @@ from cairn.llm.quality import score_quality, train_quality
 from cairn.llm.range_coder import decode_blocks, encode_blocks, overall_shares
 from cairn.llm.token_counts import count_tokens
 from cairn.llm.token_store import pack_segment, read_tokens, unpack_segment, write_tokens
+from cairn.llm.tokenizing import TextEncoder
 from cairn.llm.web_archive import archive_index, damaged_records, gzip_member, warc_records, write_archive
 from tests.llm.conftest import sentence
 
@@ -48,6 +50,35 @@ def test_token_counts_equal_the_library(documents, texts, nothing):
     assert count_tokens(nothing, path).count() == 0
 
 
+def test_word_ids_equal_the_library():
+    """Made-up words of every letter up to Cyrillic, with marks, accents of their own, digits, other scripts and special tokens."""
+    from tokenizers import Tokenizer
+    path = vocabulary("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    letters = [chr(c) for c in range(ord("A"), 0x560) if chr(c).isalpha()]
+    texts = [" ".join(letters), " ".join(f"Th{c}s{c}. {c}{c}ing!?" for c in letters), "".join(letters),
+             "e\u0301te\u0301, E\u0301. \u0130stanbul \u0130. a\u0300, \ufb01n.", "it's we'LL. 'S x'd, a.b .,a 12.5% x2, ½.",
+             "\u0394\u03a3. \u041c\u0438\u0440, \u4e2d\u6587. \u00aa\u00ba.", "a<|endoftext|>, <|endoftext|>. |endoftext|", "z" * 90 + ".", "", "é " * 700]
+    assert TextEncoder(path)([*texts, None]) == [
+        np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in [*texts, ""]]
+
+
+def test_latin_words_need_only_the_merges():
+    encoder = TextEncoder(vocabulary("word_bpe_49k.json"))
+    words = "Ontéra ñulißo ÇAVÊR plain"  # made up, so no earlier text left their ids behind
+    expected = [np.array(encoder.tokenizer.encode(words, add_special_tokens=False).ids, "<u4").tobytes()]
+    encoder.words.tokenizer = None  # normalising and splitting again would fail
+    assert encoder([words]) == expected
+
+
+def test_an_encoder_is_freed_with_its_task():
+    encoder = TextEncoder(vocabulary("word_bpe_49k.json"))
+    encoder(["some words"])
+    left = weakref.ref(encoder.words)
+    del encoder
+    assert left() is None  # at once, without waiting for a search for cycles
+
+
 def test_packing_places_every_token_once_without_gaps(documents, word_ids, nothing):
     path = vocabulary("word_bpe_49k.json")
     rows = pack_documents(documents, path, capacity=512).collect()
